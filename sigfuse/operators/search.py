@@ -1,0 +1,95 @@
+"""Threshold and top-k similarity search of query vectors against a corpus.
+
+Queries and corpus are both split into blocks of at most ``block_rows``;
+each (query block, corpus block) pair is one group, many groups are packed
+into one Arrow batch, and the kernel is a matrix product.  Only matches at
+or above each query's threshold leave the worker, and with ``top_k`` only
+each group's best k per query (a partial top-k before the shuffle), so the
+final ranking window sees at most k per corpus block per query.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from sigfuse.functions.vectors import flat_columns
+from sigfuse.operators._shipping import ship_by_value
+from sigfuse.operators.simjoin import _group_bounds, pack_count
+
+ship_by_value(__name__)
+
+MATCH_SCHEMA = "query_id long, id long, similarity double"
+# Similarities are compared for ranking at this many decimals, so equal
+# vectors tie exactly whatever the summation order of the matrix product.
+RANK_DECIMALS = 12
+
+
+def _kernel(dim: int, top_k: int | None):
+    qcols = [f"q{i}" for i in range(dim)]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf, bounds = _group_bounds(pdf, ["qb", "cb"])
+        outs = []
+        for s, e in bounds:
+            g = pdf.iloc[s:e]
+            isq = g["side"].to_numpy() == 0
+            q, c = g[isq], g[~isq]
+            if len(q) == 0 or len(c) == 0:
+                continue
+            sims = q[qcols].to_numpy(np.float64) @ c[qcols].to_numpy(np.float64).T
+            thr = q["threshold"].to_numpy(np.float64)
+            qid = q["key"].to_numpy(np.int64)
+            cid = c["key"].to_numpy(np.int64)
+            ok = sims >= thr[:, None]
+            if top_k is None:
+                r, k = np.nonzero(ok)
+                outs.append(pd.DataFrame({"query_id": qid[r], "id": cid[k], "similarity": sims[r, k]}))
+                continue
+            rounded = np.round(sims, RANK_DECIMALS)
+            for r in range(len(qid)):
+                cand = np.flatnonzero(ok[r])
+                if len(cand) == 0:
+                    continue
+                order = np.lexsort((cid[cand], -rounded[r, cand]))[:top_k]
+                pick = cand[order]
+                outs.append(pd.DataFrame({"query_id": np.full(len(pick), qid[r]), "id": cid[pick],
+                                          "similarity": sims[r, pick]}))
+        if not outs:
+            return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "id": pd.Series([], dtype="int64"),
+                                 "similarity": pd.Series([], dtype="float64")})
+        return pd.concat(outs, ignore_index=True)
+
+    return run
+
+
+def search(queries: DataFrame, corpus: DataFrame, dim: int, top_k: int | None = None,
+           block_rows: int = 4096, pack_rows: int = 200_000) -> DataFrame:
+    """Matches (query_id, id, similarity >= threshold); with ``top_k`` also ``rank`` 1..k.
+
+    ``queries``: query_id, unit, threshold.  ``corpus``: id, unit.
+    """
+    spark = queries.sparkSession
+    nq, nc = queries.count(), corpus.count()
+    if nq == 0 or nc == 0:
+        empty = spark.createDataFrame([], MATCH_SCHEMA)
+        return empty.withColumn("rank", F.lit(1)) if top_k else empty
+    kq, kc = -(-nq // block_rows), -(-nc // block_rows)
+    q = queries.select(F.col("query_id").alias("key"), F.col("threshold").cast("double").alias("threshold"),
+                       F.lit(0).alias("side"), *flat_columns("unit", dim, "q"),
+                       F.pmod(F.xxhash64("query_id"), F.lit(kq)).alias("qb"),
+                       F.explode(F.sequence(F.lit(0), F.lit(kc - 1))).alias("cb"))
+    c = corpus.select(F.col("id").alias("key"), F.lit(None).cast("double").alias("threshold"),
+                      F.lit(1).alias("side"), *flat_columns("unit", dim, "q"),
+                      F.explode(F.sequence(F.lit(0), F.lit(kq - 1))).alias("qb"),
+                      F.pmod(F.xxhash64("id"), F.lit(kc)).alias("cb"))
+    tasks = q.unionByName(c)
+    packs = pack_count(spark, nq * kc + nc * kq, pack_rows)
+    tasks = tasks.withColumn("pack", F.pmod(F.xxhash64("qb", "cb"), F.lit(packs)))
+    matches = tasks.groupBy("pack").applyInPandas(_kernel(dim, top_k), MATCH_SCHEMA)
+    if not top_k:
+        return matches
+    w = Window.partitionBy("query_id").orderBy(F.desc(F.round("similarity", RANK_DECIMALS)), "id")
+    return matches.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top_k)

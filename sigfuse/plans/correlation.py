@@ -111,12 +111,12 @@ def cluster_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """clusters, clustered, noise, largest."""
     c = run_clustering(spark, base_dir)
     sizes = c.membership.groupBy("cluster_key").agg(F.count("*").alias("n"))
+    points = c.points.count()
     stats = sizes.agg(F.count("*").alias("clusters"), F.coalesce(F.sum("n"), F.lit(0)).alias("clustered"),
                       F.coalesce(F.max("n"), F.lit(0)).alias("largest"))
-    total = c.points.agg(F.count("*").alias("points"))
-    return stats.join(total).select(
+    return stats.select(
         F.col("clusters").cast("long"), F.col("clustered").cast("long"),
-        (F.col("points") - F.col("clustered")).cast("long").alias("noise"), F.col("largest").cast("long"))
+        (F.lit(points) - F.col("clustered")).cast("long").alias("noise"), F.col("largest").cast("long"))
 
 
 def fused_reports(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -166,9 +166,9 @@ def report_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
     stats = rep.agg(F.count("*").alias("clusters"),
                     F.coalesce(F.sum(F.when(F.col("priority") == "high", 1).otherwise(0)), F.lit(0)).alias("high_priority"),
                     F.coalesce(F.sum("signal_count"), F.lit(0)).alias("clustered"))
-    total = c.points.agg(F.count("*").alias("points"))
-    return stats.join(total).select(
-        F.col("clusters").cast("long"), (F.col("points") - F.col("clustered")).cast("long").alias("singletons"),
+    points = c.points.count()
+    return stats.select(
+        F.col("clusters").cast("long"), (F.lit(points) - F.col("clustered")).cast("long").alias("singletons"),
         F.col("high_priority").cast("long"), F.col("clustered").cast("long"))
 
 
@@ -217,10 +217,10 @@ def three_source_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     c = run_clustering(spark, base_dir)
-    total = distinct_signals(read_signals(spark, base_dir)).agg(F.count("*").alias("total_signals"))
+    total = distinct_signals(read_signals(spark, base_dir)).count()
     clusters = c.membership.agg(F.countDistinct("cluster_key").alias("total_clusters"))
-    return total.join(clusters).select(F.lit("ok").alias("status"), F.col("total_signals").cast("long"),
-                                       F.col("total_clusters").cast("long"))
+    return clusters.select(F.lit("ok").alias("status"), F.lit(total).cast("long").alias("total_signals"),
+                           F.col("total_clusters").cast("long"))
 
 
 def time_sessions(spark: SparkSession, base_dir: str, window: int = WINDOW) -> DataFrame:

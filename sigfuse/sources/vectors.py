@@ -46,7 +46,7 @@ def load_signal_vectors(signals: DataFrame, vectors: DataFrame, out_dir: str,
 def vector_coverage(signals: DataFrame, vectors: DataFrame, dim: int = schemas.VECTOR_DIM) -> DataFrame:
     """Per variant: signals, with_vector, missing, orphans, malformed, zero."""
     sig_ids = signals.select("id").distinct()
-    n_signals = sig_ids.agg(F.count("*").alias("signals"))
+    n_signals = sig_ids.count()
     v = vectors.dropDuplicates(["id", "variant", "embedding"]).withColumn(
         "usable", is_usable("embedding", dim))
     known = v.join(sig_ids.withColumn("known", F.lit(True)), "id", "left")
@@ -61,10 +61,10 @@ def vector_coverage(signals: DataFrame, vectors: DataFrame, dim: int = schemas.V
                         F.sum(1 - F.col("known")).alias("orphans"),
                         F.sum("malformed").alias("malformed"),
                         F.sum("zero").alias("zero")))
-    return (per_variant.join(n_signals)
-            .select("variant", F.col("signals").cast("long"),
+    return (per_variant
+            .select("variant", F.lit(n_signals).cast("long").alias("signals"),
                     F.col("with_vector").cast("long"),
-                    (F.col("signals") - F.col("with_vector")).cast("long").alias("missing"),
+                    (F.lit(n_signals) - F.col("with_vector")).cast("long").alias("missing"),
                     F.col("orphans").cast("long"), F.col("malformed").cast("long"),
                     F.col("zero").cast("long")))
 
