@@ -21,6 +21,7 @@ from sigfuse.operators.fusion import (escalate_members as _escalate, majority_ty
                                       ordered_sources, report_core)
 from sigfuse.operators.numbering import dense_index
 from sigfuse.operators.simjoin import similarity_edges as _edges
+from sigfuse.plans._sql import CLUSTERS_CTE, POINTS_EDGES_CTE
 from sigfuse.session import cut_lineage, new_work_dir, write_and_read
 from sigfuse.sources.signals import distinct_signals, read_signals, with_event_time
 from sigfuse.sources.vectors import read_vectors, unit_vectors
@@ -249,3 +250,77 @@ def sessions_of(pts: DataFrame, window: int = WINDOW) -> DataFrame:
             .select("session_key", F.timestamp_seconds("t0").alias("session_start"),
                     F.timestamp_seconds("t1").alias("session_end"), F.col("signals").cast("long"),
                     "b0", "b1"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SIMILARITY_EDGES_SQL = "WITH " + POINTS_EDGES_CTE + "\nSELECT * FROM edges"
+
+TEMPORAL_CLUSTERS_SQL = "WITH " + CLUSTERS_CTE + r"""
+SELECT p.id, r.cluster_key,
+       CASE WHEN r.cluster_key IS NULL THEN -1
+            ELSE dense_rank() OVER (ORDER BY r.cluster_key) - 1 END AS cluster_id
+FROM pts p LEFT JOIN reach r USING (id)"""
+
+CLUSTER_COUNTS_SQL = "WITH " + CLUSTERS_CTE + r"""
+, sizes AS (SELECT cluster_key, count(*) AS n FROM mem GROUP BY cluster_key)
+SELECT (SELECT count(*) FROM sizes) AS clusters, (SELECT coalesce(sum(n), 0) FROM sizes) AS clustered,
+       (SELECT count(*) FROM pts) - (SELECT coalesce(sum(n), 0) FROM sizes) AS noise,
+       (SELECT coalesce(max(n), 0) FROM sizes) AS largest"""
+
+# Report fields; confidence from every member pair.
+_REPORTS_BODY = r"""
+, lab AS (
+  SELECT cluster_key, label, count(*) AS n, min(id) AS first_id FROM mem GROUP BY ALL
+),
+typ AS (
+  SELECT cluster_key, label AS type FROM lab
+  QUALIFY row_number() OVER (PARTITION BY cluster_key ORDER BY n DESC, first_id) = 1
+),
+src AS (
+  SELECT cluster_key, list(source_type ORDER BY first_id) AS sources FROM (
+    SELECT cluster_key, source_type, min(id) AS first_id FROM mem WHERE source_type IS NOT NULL GROUP BY ALL)
+  GROUP BY cluster_key
+),
+core AS (
+  SELECT cluster_key, count(DISTINCT coalesce(source_type, chr(0))) >= 2 AS escalated,
+         arg_min(priority, id) AS first_priority, count(*) AS signal_count, list(id ORDER BY id) AS incident_ids
+  FROM mem GROUP BY cluster_key
+),
+conf AS (
+  SELECT a.cluster_key, max(list_dot_product(a.u, b.u)) AS confidence
+  FROM mem a JOIN mem b ON a.cluster_key = b.cluster_key AND a.id < b.id GROUP BY a.cluster_key
+),
+reports AS (
+  SELECT c.cluster_key, dense_rank() OVER (ORDER BY c.cluster_key) - 1 AS cluster_id, t.type,
+         CASE WHEN c.escalated THEN 'high' ELSE c.first_priority END AS priority,
+         coalesce(s.sources, []) AS sources, c.signal_count, round(f.confidence, 4) AS confidence, c.incident_ids
+  FROM core c JOIN typ t USING (cluster_key) LEFT JOIN src s USING (cluster_key) JOIN conf f USING (cluster_key)
+)"""
+
+FUSED_REPORTS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + "\nSELECT * FROM reports"
+
+REPORT_KPIS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+SELECT count(*) AS clusters, (SELECT count(*) FROM pts) - coalesce(sum(signal_count), 0) AS singletons,
+       count(*) FILTER (WHERE priority = 'high') AS high_priority, coalesce(sum(signal_count), 0) AS clustered
+FROM reports"""
+
+CORRELATE_SIGNALS_SQL = "WITH " + CLUSTERS_CTE + r"""
+, rel AS (
+  SELECT id, list(other ORDER BY other) AS related_ids, max(cosine) AS max_similarity FROM (
+    SELECT id_a AS id, id_b AS other, cosine FROM edges UNION ALL SELECT id_b, id_a, cosine FROM edges)
+  GROUP BY id
+)
+SELECT p.id, coalesce(rel.related_ids, []) AS related_ids, rel.max_similarity,
+       CASE WHEN rel.related_ids IS NOT NULL THEN r.cluster_key END AS cluster_key
+FROM pts p LEFT JOIN rel USING (id) LEFT JOIN reach r USING (id)"""
+
+TIME_SESSIONS_SQL = "WITH " + POINTS_EDGES_CTE + r"""
+, ordered AS (
+  SELECT id, t, CASE WHEN t - lag(t) OVER (ORDER BY t, id) > 3600 OR lag(t) OVER (ORDER BY t, id) IS NULL
+                     THEN 1 ELSE 0 END AS new FROM pts
+),
+numbered AS (SELECT *, sum(new) OVER (ORDER BY t, id) AS sid FROM ordered)
+SELECT min(id) AS session_key, to_timestamp(min(t))::TIMESTAMP AS session_start,
+       to_timestamp(max(t))::TIMESTAMP AS session_end, count(*) AS signals
+FROM numbered GROUP BY sid"""
