@@ -6,8 +6,8 @@ neighbourhood; after O(log^2 n) rounds every component is a star whose
 centre is its smallest id.  Each round is a few aggregates and equi-joins,
 so no component, however large, is gathered into one task; a hub node's
 edges are split by AQE's skew handling on the join.  Lineage is cut with a
-reliable checkpoint each round so a lost executor re-reads the last round
-instead of replaying all of them.
+reliable checkpoint each round, so a lost executor re-reads the last round
+instead of replaying all of them (and plans stay small).
 """
 
 from __future__ import annotations
@@ -55,12 +55,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     nodes are not in the output because they are not in the edge list.
     """
     e = cut_lineage(_orient(edges))
-    for _ in range(max_rounds):
-        e = cut_lineage(_small_star(_large_star(e)))
-        if _not_star_count(e) == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    if _not_star_count(e) > 0:
+        for _ in range(max_rounds):
+            nxt = _small_star(_large_star(e))
+            e = cut_lineage(nxt)
+            if _not_star_count(e) == 0:
+                break
+        else:
+            raise RuntimeError("connected components did not converge")
     return (e.select(F.col("big").alias("id"), F.col("small").alias("component"))
              .unionByName(e.select(F.col("small").alias("id"), F.col("small").alias("component")))
              .distinct())

@@ -154,7 +154,7 @@ def pack_count(spark, rows: int, pack_rows: int) -> int:
 def similarity_edges(points: DataFrame, threshold: float = 0.8, window: int = 3600,
                      method: str = "auto", block_rows: int = 2048, dim: int | None = None,
                      vec_col: str = "unit", time_col: str = "t", pack_rows: int = 200_000,
-                     auto_join_rows: int = 512) -> DataFrame:
+                     auto_join_rows: int = 4096) -> DataFrame:
     """Linked pairs (id_a < id_b, cosine, gap_seconds) among ``points``.
 
     ``points`` has ``id`` (unique), ``t`` (whole epoch seconds) and a unit

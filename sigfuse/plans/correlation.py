@@ -236,20 +236,24 @@ def time_sessions(spark: SparkSession, base_dir: str, window: int = WINDOW) -> D
     return sessions_of(pts, window).select("session_key", "session_start", "session_end", "signals")
 
 
-def sessions_of(pts: DataFrame, window: int = WINDOW) -> DataFrame:
-    per_bucket = (pts.groupBy(F.floor(F.col("t") / F.lit(window)).alias("bucket"))
+def bucket_sessions(pts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Per non-empty time bucket: its summary and the session (sid) it belongs to."""
+    per_bucket = (pts.groupBy(F.floor(F.col("t") / F.lit(window)).cast("long").alias("bucket"))
                   .agg(F.min("t").alias("t0"), F.max("t").alias("t1"), F.count("*").alias("n"),
                        F.min("id").alias("min_id")))
     w = Window.orderBy("bucket")
-    starts = (per_bucket.withColumn("gap", F.col("t0") - F.lag("t1").over(w))
-              .withColumn("new", F.when(F.col("gap").isNull() | (F.col("gap") > window), 1).otherwise(0))
-              .withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-    return (starts.groupBy("sid").agg(F.min("min_id").alias("session_key"), F.min("t0").alias("t0"),
-                                      F.max("t1").alias("t1"), F.sum("n").alias("signals"),
-                                      F.min("bucket").alias("b0"), F.max("bucket").alias("b1"))
-            .select("session_key", F.timestamp_seconds("t0").alias("session_start"),
-                    F.timestamp_seconds("t1").alias("session_end"), F.col("signals").cast("long"),
-                    "b0", "b1"))
+    return (per_bucket.withColumn("gap", F.col("t0") - F.lag("t1").over(w))
+            .withColumn("new", F.when(F.col("gap").isNull() | (F.col("gap") > window), 1).otherwise(0))
+            .withColumn("sid", F.sum("new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+            .drop("gap", "new"))
+
+
+def sessions_of(pts: DataFrame, window: int = WINDOW) -> DataFrame:
+    return (bucket_sessions(pts, window).groupBy("sid")
+            .agg(F.min("min_id").alias("session_key"), F.min("t0").alias("t0"),
+                 F.max("t1").alias("t1"), F.sum("n").alias("signals"))
+            .select("sid", "session_key", F.timestamp_seconds("t0").alias("session_start"),
+                    F.timestamp_seconds("t1").alias("session_end"), F.col("signals").cast("long")))
 
 
 # ---------------------------------------------------------------- reference SQL
