@@ -48,13 +48,18 @@ def _not_star_count(e: DataFrame) -> int:
     return nodes.filter((F.col("nb") > 1) | ((F.col("nb") > 0) & (F.col("ns") > 0))).count()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 64, oriented: bool = False) -> DataFrame:
     """(id, component) for every node of ``edges`` (columns src, dst).
 
     ``component`` is the smallest id of the node's component; isolated
     nodes are not in the output because they are not in the edge list.
+    ``oriented=True`` declares the edges already unique with src > dst and
+    no self loops (as a similarity edge list is), skipping that pass.
     """
-    e = cut_lineage(_orient(edges))
+    if oriented:
+        e = edges.select(F.col("src").alias("big"), F.col("dst").alias("small"))
+    else:
+        e = cut_lineage(_orient(edges))
     if _not_star_count(e) > 0:
         for _ in range(max_rounds):
             nxt = _small_star(_large_star(e))

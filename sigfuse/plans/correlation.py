@@ -45,18 +45,53 @@ class Clustering:
 
 
 def cluster_signals(points: DataFrame, threshold: float = THRESHOLD, window: int = WINDOW,
-                    method: str = "auto") -> Clustering:
-    """Edges and component membership of ``points``."""
-    points = points.persist(StorageLevel.MEMORY_AND_DISK)
-    edges = cut_lineage(_edges(points, threshold, window, method=method, dim=schemas.VECTOR_DIM))
-    comp = connected_components(edges.select(F.col("id_a").alias("src"), F.col("id_b").alias("dst")))
-    membership = cut_lineage(comp.select("id", F.col("component").alias("cluster_key")))
+                    method: str = "auto", out_dir: str | None = None) -> Clustering:
+    """Edges and component membership of ``points``, written as tables under ``out_dir``."""
+    spark = points.sparkSession
+    out_dir = out_dir or new_work_dir(spark, "clustering")
+    points = write_and_read(points, f"{out_dir}/points")
+    edges = write_and_read(_edges(points, threshold, window, method=method, dim=schemas.VECTOR_DIM),
+                           f"{out_dir}/edges")
+    comp = connected_components(edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst")),
+                                oriented=True)
+    membership = write_and_read(comp.select("id", F.col("component").alias("cluster_key")),
+                                f"{out_dir}/membership")
     return Clustering(points, edges, membership)
 
 
+# Published clusterings of this process, by input snapshot and parameters.
+_PUBLISHED: dict = {}
+
+
+def _snapshot(base_dir: str, names=("signals", "signal_vectors")):
+    import os
+    stamp = []
+    for n in names:
+        p = os.path.join(base_dir, f"{n}.parquet")
+        try:
+            st = os.stat(p)
+            stamp.append((n, st.st_mtime_ns, st.st_size))
+        except OSError:
+            return None
+    return tuple(stamp)
+
+
 def run_clustering(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
                    window: int = WINDOW) -> Clustering:
-    return cluster_signals(correlatable_signals(spark, base_dir), threshold, window)
+    """The clustering of the tables in ``base_dir``, computed once per input snapshot.
+
+    The clustering is published as tables (points, edges, membership) in the
+    shared folder; later jobs of the same session over unchanged inputs read
+    those tables instead of recomputing them.
+    """
+    snap = _snapshot(base_dir)
+    key = (id(spark.sparkContext), base_dir, threshold, window, snap)
+    if snap is not None and key in _PUBLISHED:
+        return _PUBLISHED[key]
+    c = cluster_signals(correlatable_signals(spark, base_dir), threshold, window)
+    if snap is not None:
+        _PUBLISHED[key] = c
+    return c
 
 
 def number_clusters(membership: DataFrame) -> DataFrame:
@@ -65,9 +100,15 @@ def number_clusters(membership: DataFrame) -> DataFrame:
     return dense_index(keys, ["cluster_key"], out_col="cluster_id")
 
 
+def _numbered(c: Clustering) -> DataFrame:
+    if getattr(c, "_ids", None) is None:
+        c._ids = number_clusters(c.membership)
+    return c._ids
+
+
 def assignments(c: Clustering) -> DataFrame:
     """One row per correlatable signal: id, cluster_key (null = noise), cluster_id (-1 = noise)."""
-    ids = number_clusters(c.membership)
+    ids = _numbered(c)
     return (c.points.select("id").join(c.membership, "id", "left").join(ids, "cluster_key", "left")
             .select("id", "cluster_key", F.coalesce("cluster_id", F.lit(-1)).cast("long").alias("cluster_id")))
 
@@ -83,7 +124,7 @@ def build_reports(c: Clustering) -> DataFrame:
     rep = (core.join(majority_type(m), "cluster_key")
            .join(ordered_sources(m), "cluster_key", "left")
            .join(max_pair_cosine(m, schemas.VECTOR_DIM), "cluster_key")
-           .join(number_clusters(c.membership), "cluster_key"))
+           .join(_numbered(c), "cluster_key"))
     return rep.select(
         "cluster_key", "cluster_id", "type", "priority",
         F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
