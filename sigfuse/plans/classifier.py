@@ -190,3 +190,29 @@ def compare_runs(spark: SparkSession, base_dir: str, run_a: str | None = None,
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 
     return wide.withColumn("delta", F.when((F.col("kind") == "metric") & finite(a) & finite(b), b - a))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Softmax scores of every distinct signal with a usable base vector, per label.
+_PROBS_CTE = r"""
+w AS (SELECT DISTINCT ON (variant, label) * FROM label_weights WHERE variant = 'base' ORDER BY variant, label),
+v AS (
+  SELECT DISTINCT ON (id) id, embedding FROM signal_vectors
+  WHERE variant = 'base' AND len(embedding) = 32 AND list_count(embedding) = 32 ORDER BY id
+),
+x AS (SELECT v.* FROM v WHERE id IN (SELECT id FROM signals)),
+s AS (
+  SELECT x.id, w.label, list_dot_product(w.coef::DOUBLE[], x.embedding::DOUBLE[]) + w.intercept AS score
+  FROM x JOIN w ON true
+),
+p AS (
+  SELECT id, label, exp(score - mx) / sum(exp(score - mx)) OVER (PARTITION BY id) AS prob
+  FROM (SELECT id, label, score, max(score) OVER (PARTITION BY id) AS mx FROM s)
+)"""
+
+CLASSIFY_SIGNALS_SQL = "WITH " + _PROBS_CTE + r"""
+SELECT id, (list(label ORDER BY prob DESC, label))[1] AS label, max(prob) AS confidence FROM p GROUP BY id"""
+
+CLASS_PROBABILITIES_SQL = "WITH " + _PROBS_CTE + r"""
+SELECT id, map(list(label ORDER BY label), list(prob ORDER BY label)) AS probs FROM p GROUP BY id"""

@@ -369,3 +369,42 @@ numbered AS (SELECT *, sum(new) OVER (ORDER BY t, id) AS sid FROM ordered)
 SELECT min(id) AS session_key, to_timestamp(min(t))::TIMESTAMP AS session_start,
        to_timestamp(max(t))::TIMESTAMP AS session_end, count(*) AS signals
 FROM numbered GROUP BY sid"""
+
+ESCALATE_MEMBERS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+SELECT m.id, m.cluster_key, m.source_type, c.escalated,
+       CASE WHEN c.escalated THEN 'high' ELSE m.priority END AS priority
+FROM mem m JOIN core c USING (cluster_key)"""
+
+THREE_SOURCE_CHECK_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+, three AS (
+  SELECT cluster_key FROM mem GROUP BY cluster_key
+  HAVING count(DISTINCT source_type) FILTER (WHERE source_type IN ('ticket', 'log', 'alert')) = 3
+)
+SELECT count(*) AS three_source, count(*) FILTER (WHERE r.priority = 'high') AS three_source_high,
+       count(*) = count(*) FILTER (WHERE r.priority = 'high') AS passed
+FROM three JOIN reports r USING (cluster_key)"""
+
+HEALTH_COUNTS_SQL = "WITH " + CLUSTERS_CTE + r"""
+SELECT 'ok' AS status, (SELECT count(DISTINCT id) FROM signals) AS total_signals,
+       (SELECT count(DISTINCT cluster_key) FROM mem) AS total_clusters"""
+
+REPORT_PREVIEW_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+SELECT cluster_key, type, priority, signal_count FROM reports ORDER BY cluster_key LIMIT 5"""
+
+REPORT_LISTING_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+SELECT cluster_key,
+       row_number() OVER (ORDER BY CASE priority WHEN 'high' THEN 0 WHEN 'medium' THEN 1 WHEN 'low' THEN 2 ELSE 3 END,
+                          signal_count DESC, cluster_key) AS position,
+       array_to_string(list_transform(string_split(replace(type, '_', ' '), ' '),
+                                      lambda w: upper(w[1]) || lower(w[2:])), ' ') AS type_display,
+       upper(priority) AS priority_display, array_to_string(sources, ', ') AS sources_display, signal_count
+FROM reports"""
+
+CLUSTER_DETAILS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+, lists AS (
+  SELECT cluster_key,
+         list({'id': id, 'event_time': event_time, 'source_type': source_type, 'text': text,
+               'label': label, 'priority': priority} ORDER BY event_time, id) AS members
+  FROM mem GROUP BY cluster_key
+)
+SELECT r.cluster_key, r.type, r.priority, r.confidence, l.members FROM reports r JOIN lists l USING (cluster_key)"""

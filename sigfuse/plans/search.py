@@ -11,6 +11,7 @@ from sigfuse.functions.vectors import is_usable, unit
 from sigfuse.operators.classify import predict
 from sigfuse.operators.numbering import dense_index
 from sigfuse.operators.search import search
+from sigfuse.plans._sql import CLUSTERS_CTE, UNITS_CTE
 from sigfuse.plans.classifier import read_weights
 from sigfuse.plans.correlation import run_clustering
 from sigfuse.plans.priority import scored
@@ -80,3 +81,38 @@ def assign_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     q = read_queries(spark, base_dir).select("query_id", "asked_at")
     ranked = dense_index(q, ["asked_at", "query_id"], out_col="_r")
     return ranked.select("query_id", (F.lit(top) + F.col("_r") + 1).cast("long").alias("new_id"))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Valid analyst queries as unit vectors with their effective threshold, and
+# every corpus signal at or above it (brute force over all pairs).
+_MATCHES_CTE = r"""
+qs AS (SELECT DISTINCT ON (query_id) * FROM query_texts ORDER BY query_id),
+qv AS (
+  SELECT query_id, CASE WHEN threshold BETWEEN 0 AND 1 THEN threshold ELSE 0.8 END AS thr, embedding,
+         sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS nrm
+  FROM qs WHERE regexp_matches(text, '\S') AND len(embedding) = 32 AND list_count(embedding) = 32
+),
+qu AS (
+  SELECT query_id, thr, list_transform(embedding, lambda x: CASE WHEN nrm > 0 THEN x::DOUBLE / nrm ELSE 0::DOUBLE END) AS u
+  FROM qv
+),
+corpus AS (SELECT id, u FROM unit WHERE id IN (SELECT id FROM signals)),
+matches AS (
+  SELECT q.query_id, c.id, list_dot_product(q.u, c.u) AS similarity
+  FROM qu q JOIN corpus c ON list_dot_product(q.u, c.u) >= q.thr
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(similarity, 12) DESC, id) AS rank FROM matches
+)"""
+
+THRESHOLD_MATCHES_SQL = "WITH " + UNITS_CTE + "," + _MATCHES_CTE + r"""
+SELECT query_id, id, similarity FROM matches"""
+
+SIMILAR_TO_QUERIES_SQL = "WITH " + UNITS_CTE + "," + _MATCHES_CTE + r"""
+SELECT query_id, rank::INTEGER AS rank, id, similarity FROM ranked WHERE rank <= 8"""
+
+BEST_MATCH_CLUSTER_SQL = "WITH " + CLUSTERS_CTE + "," + _MATCHES_CTE + r"""
+SELECT r.query_id, r.id AS best_id, r.similarity, reach.cluster_key
+FROM ranked r LEFT JOIN reach ON reach.id = r.id WHERE r.rank = 1"""
