@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sigfuse import schemas
 from sigfuse.operators import classify as C
 from sigfuse.operators.metrics import averaged, class_metrics_table, confusion
+from sigfuse.plans._sql import SIGNALS_CTE, UNITS_CTE
 from sigfuse.session import new_work_dir, read_table, write_and_read
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
@@ -216,3 +217,16 @@ SELECT id, (list(label ORDER BY prob DESC, label))[1] AS label, max(prob) AS con
 
 CLASS_PROBABILITIES_SQL = "WITH " + _PROBS_CTE + r"""
 SELECT id, map(list(label ORDER BY label), list(prob ORDER BY label)) AS probs FROM p GROUP BY id"""
+
+
+STRATIFIED_SPLIT_SQL = "WITH " + SIGNALS_CTE + "," + UNITS_CTE + r""",
+ls AS (SELECT s.id, s.label FROM sig s JOIN unit USING (id) WHERE s.label <> 'none'),
+cnt AS (SELECT label, count(*) AS n, floor(0.2 * count(*)) AS q0, 0.2 * count(*) - floor(0.2 * count(*)) AS frac
+        FROM ls GROUP BY label),
+extra AS (SELECT ceil(0.2 * sum(n)) - sum(q0) AS e FROM cnt),
+quota AS (
+  SELECT label, q0 + CASE WHEN row_number() OVER (ORDER BY frac DESC, label) <= (SELECT e FROM extra) THEN 1 ELSE 0 END AS q
+  FROM cnt
+),
+ranked AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || id::VARCHAR), id) AS r FROM ls)
+SELECT id, label, CASE WHEN r <= q THEN 'test' ELSE 'train' END AS split FROM ranked JOIN quota USING (label)"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sigfuse import schemas
 from sigfuse.operators.fusion import report_core
 from sigfuse.operators.metrics import cross_label_mean, nmi, within_group_mean
+from sigfuse.plans._sql import CLUSTERS_CTE, SIGNALS_CTE, UNITS_CTE
 from sigfuse.plans.correlation import members, run_clustering
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
@@ -92,3 +93,61 @@ def similarity_quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
                  (F.col("e") >= 1.0).alias("passed"))))
     return g.select(rows.alias("r")).select("r.name", F.col("r.value").cast("double").alias("value"),
                                             F.col("r.target").cast("double").alias("target"), "r.passed")
+
+
+# ---------------------------------------------------------------- reference SQL
+
+# Distinct signals with their unit base vector.
+_UNIT_SIGNALS_CTE = SIGNALS_CTE + "," + UNITS_CTE + r""",
+us AS (SELECT s.id, s.incident_group_id, s.label, unit.u FROM sig s JOIN unit USING (id))"""
+
+WITHIN_GROUP_SIMILARITY_SQL = "WITH " + _UNIT_SIGNALS_CTE + r"""
+, per_group AS (
+  SELECT a.incident_group_id, avg(list_dot_product(a.u, b.u)) AS m
+  FROM us a JOIN us b ON a.incident_group_id = b.incident_group_id AND a.id < b.id
+  WHERE a.incident_group_id <> -1 GROUP BY a.incident_group_id
+)
+SELECT 'base' AS variant, avg(m) AS within, count(*) AS groups FROM per_group"""
+
+CROSS_LABEL_SIMILARITY_SQL = "WITH " + _UNIT_SIGNALS_CTE + r"""
+, comps AS (
+  SELECT label, unnest(u) AS x, unnest(range(1, 33)) AS i FROM us WHERE label <> 'none'
+),
+label_mean AS (SELECT label, i, avg(x) AS x FROM comps GROUP BY label, i),
+pair_dots AS (
+  SELECT a.label AS la, b.label AS lb, sum(a.x * b.x) AS d
+  FROM label_mean a JOIN label_mean b ON a.i = b.i AND a.label < b.label GROUP BY a.label, b.label
+)
+SELECT 'base' AS variant, (SELECT avg(d) FROM pair_dots) AS "cross"
+"""
+
+CLUSTER_NMI_SQL = "WITH " + CLUSTERS_CTE + r"""
+, lab AS (
+  SELECT coalesce(r.cluster_key, -1) AS found, p.incident_group_id AS truth FROM pts p LEFT JOIN reach r USING (id)
+),
+n AS (SELECT count(*)::DOUBLE AS n FROM lab),
+joint AS (SELECT found, truth, count(*) AS c FROM lab GROUP BY ALL),
+fa AS (SELECT found, count(*) AS c FROM lab GROUP BY found),
+ta AS (SELECT truth, count(*) AS c FROM lab GROUP BY truth),
+mi AS (
+  SELECT coalesce(sum(j.c / n.n * ln(n.n * j.c / (fa.c * ta.c))), 0) AS mi
+  FROM joint j JOIN fa USING (found) JOIN ta USING (truth), n
+),
+h AS (
+  SELECT (SELECT coalesce(-sum(c / n.n * ln(c / n.n)), 0) FROM fa, n) AS hf,
+         (SELECT coalesce(-sum(c / n.n * ln(c / n.n)), 0) FROM ta, n) AS ht,
+         (SELECT count(*) FROM fa) AS kf, (SELECT count(*) FROM ta) AS kt
+)
+SELECT CASE WHEN (kf = 1 AND kt = 1) OR (kf = 0 AND kt = 0) THEN 1.0
+            ELSE mi / greatest((hf + ht) / 2, 2.220446049250313e-16) END AS nmi,
+       (SELECT count(*) FROM lab) AS signals
+FROM mi, h"""
+
+SINGLETON_ISOLATION_SQL = "WITH " + CLUSTERS_CTE + r"""
+, lone AS (
+  SELECT p.id, r.cluster_key FROM pts p LEFT JOIN reach r USING (id)
+  WHERE p.incident_group_id = -1 AND p.label = 'none'
+)
+SELECT count(*) AS singletons, count(*) FILTER (WHERE cluster_key IS NULL) AS isolated,
+       CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE cluster_key IS NULL) / count(*) END AS rate
+FROM lone"""

@@ -116,3 +116,7 @@ SELECT query_id, rank::INTEGER AS rank, id, similarity FROM ranked WHERE rank <=
 BEST_MATCH_CLUSTER_SQL = "WITH " + CLUSTERS_CTE + "," + _MATCHES_CTE + r"""
 SELECT r.query_id, r.id AS best_id, r.similarity, reach.cluster_key
 FROM ranked r LEFT JOIN reach ON reach.id = r.id WHERE r.rank = 1"""
+
+ASSIGN_NEW_IDS_SQL = r"""
+WITH q AS (SELECT DISTINCT ON (query_id) query_id, asked_at FROM query_texts ORDER BY query_id)
+SELECT query_id, (SELECT max(id) FROM signals) + row_number() OVER (ORDER BY asked_at, query_id) AS new_id FROM q"""
