@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sigfuse.functions.timeparse import event_time, seconds_floor
 from sigfuse.operators.classify import model_table, predict
 from sigfuse.plans.classifier import read_weights
+from sigfuse.plans.classifier import CLASSIFY_SIGNALS_SQL
+from sigfuse.plans.priority import SCORE_PRIORITY_SQL
+from sigfuse.plans.study import LOAD_SIGNALS_SQL
 from sigfuse.plans.priority import scored
 from sigfuse.session import new_work_dir
 from sigfuse.sources.signals import classify_rows
@@ -45,3 +48,12 @@ def stream_ingest_signals(spark: SparkSession, base_dir: str, source_dir: str |
 
     run_until_done(stream, process, f"{work_dir}/_checkpoint", output_mode="append")
     return read_batches(spark, f"{work_dir}/signals", INGEST_SCHEMA).drop("batch_id")
+
+
+# ---------------------------------------------------------------- reference SQL
+# The final state equals loading, scoring and classifying the whole table at once.
+
+STREAM_INGEST_SIGNALS_SQL = ("WITH valid AS (" + LOAD_SIGNALS_SQL + "),\nsp AS (" + SCORE_PRIORITY_SQL
+                             + "),\ncl AS (" + CLASSIFY_SIGNALS_SQL + r""")
+SELECT v.id, v.event_time, sp.priority, cl.label, cl.confidence
+FROM valid v JOIN sp USING (id) LEFT JOIN cl USING (id)""")

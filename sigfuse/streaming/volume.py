@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from sigfuse.plans._sql import SIGNALS_CTE
 from sigfuse.session import new_work_dir
 from sigfuse.sources import signals as S
 from sigfuse.streaming.common import latest_version, read_batches, run_until_done, signal_stream, write_batch
@@ -83,3 +84,26 @@ def stream_sessions(spark: SparkSession, base_dir: str, source_dir: str | None =
     return (marked.groupBy("sid").agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"), F.sum("n").alias("n"))
             .select(F.timestamp_seconds("t0").alias("session_start"), F.timestamp_seconds("t1").alias("session_end"),
                     F.col("n").cast("long").alias("signals")))
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SIGNAL_VOLUME_TUMBLING_SQL = "WITH " + SIGNALS_CTE + r"""
+SELECT date_trunc('hour', event_time) AS window_start, source_type, priority, count(*) AS signals
+FROM sig_t WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+SIGNAL_VOLUME_SLIDING_SQL = "WITH " + SIGNALS_CTE + r"""
+SELECT to_timestamp((floor(epoch(event_time) / 900)::BIGINT - k) * 900)::TIMESTAMP AS window_start,
+       source_type, count(*) AS signals
+FROM sig_t, range(0, 4) AS r(k) WHERE event_time IS NOT NULL GROUP BY ALL"""
+
+STREAM_SESSIONS_SQL = "WITH " + SIGNALS_CTE + r""",
+p AS (SELECT id, epoch(event_time)::BIGINT AS t FROM sig_t WHERE event_time IS NOT NULL),
+ordered AS (
+  SELECT id, t, CASE WHEN lag(t) OVER (ORDER BY t, id) IS NULL OR t - lag(t) OVER (ORDER BY t, id) > 3600
+                     THEN 1 ELSE 0 END AS new FROM p
+),
+numbered AS (SELECT t, sum(new) OVER (ORDER BY t, id ROWS UNBOUNDED PRECEDING) AS sid FROM ordered)
+SELECT to_timestamp(min(t))::TIMESTAMP AS session_start, to_timestamp(max(t))::TIMESTAMP AS session_end,
+       count(*) AS signals
+FROM numbered GROUP BY sid"""
