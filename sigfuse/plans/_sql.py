@@ -18,18 +18,23 @@ sig_t AS (
   FROM sig
 )"""
 
-# Usable base vectors as unit vectors (zero stays zero).
-UNITS_CTE = r"""
-vec AS (
+# Usable vectors of one variant as unit vectors (zero stays zero), named vec<suffix> and unit<suffix>.
+def units_cte(variant: str = "base", suffix: str = "") -> str:
+    return f"""
+vec{suffix} AS (
   SELECT DISTINCT ON (id) id, embedding FROM signal_vectors
-  WHERE variant = 'base' AND len(embedding) = 32 AND list_count(embedding) = 32
+  WHERE variant = '{variant}' AND len(embedding) = 32 AND list_count(embedding) = 32
   ORDER BY id
 ),
-unit AS (
+unit{suffix} AS (
   SELECT id, list_transform(embedding, lambda x: CASE WHEN nrm > 0 THEN x::DOUBLE / nrm ELSE 0::DOUBLE END) AS u
-  FROM (SELECT id, embedding, sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS nrm FROM vec)
+  FROM (SELECT id, embedding, sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS nrm
+        FROM vec{suffix})
 )"""
 
+
+UNITS_CTE = units_cte()
+
 # Correlatable signals and their links (brute force over the pair predicate).
 POINTS_EDGES_CTE = SIGNALS_CTE + "," + UNITS_CTE + r""",
 pts AS (

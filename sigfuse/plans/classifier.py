@@ -230,3 +230,79 @@ quota AS (
 ),
 ranked AS (SELECT id, label, row_number() OVER (PARTITION BY label ORDER BY md5('42:' || id::VARCHAR), id) AS r FROM ls)
 SELECT id, label, CASE WHEN r <= q THEN 'test' ELSE 'train' END AS split FROM ranked JOIN quota USING (label)"""
+
+# Test-split predictions of the stored base classifier.
+_EVAL_CTE = ("split_rows AS (" + STRATIFIED_SPLIT_SQL + "),\npred AS (" + CLASSIFY_SIGNALS_SQL + r"""),
+ev AS (SELECT s.id, s.split, s.label AS actual, p.label AS predicted FROM split_rows s JOIN pred p USING (id)),
+test AS (SELECT actual, predicted FROM ev WHERE split = 'test'),
+per_class AS (
+  SELECT c.label, count(t.actual) FILTER (WHERE t.actual = c.label AND t.predicted = c.label) AS tp,
+         count(t.actual) FILTER (WHERE t.predicted = c.label) AS np,
+         count(t.actual) FILTER (WHERE t.actual = c.label) AS na
+  FROM (SELECT actual AS label FROM test UNION SELECT predicted FROM test) c, test t GROUP BY c.label
+),
+metrics AS (
+  SELECT label, CASE WHEN np > 0 THEN tp / np ELSE 0 END AS precision,
+         CASE WHEN na > 0 THEN tp / na ELSE 0 END AS recall, na AS support FROM per_class
+),
+metrics_f AS (
+  SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1
+  FROM metrics
+),
+averages AS (
+  SELECT 'macro' AS average, avg(precision) AS precision, avg(recall) AS recall, avg(f1) AS f1,
+         sum(support) AS support FROM metrics_f
+  UNION ALL
+  SELECT 'weighted', sum(precision * support) / sum(support), sum(recall * support) / sum(support),
+         sum(f1 * support) / sum(support), sum(support) FROM metrics_f
+)""")
+
+CLASSIFIER_ACCURACY_SQL = "WITH " + _EVAL_CTE + r"""
+SELECT split, count(*) AS n, count(*) FILTER (WHERE actual = predicted) AS correct,
+       count(*) FILTER (WHERE actual = predicted) / count(*) AS accuracy
+FROM ev GROUP BY split"""
+
+CONFUSION_MATRIX_SQL = "WITH " + _EVAL_CTE + r""",
+classes AS (SELECT actual AS label FROM test UNION SELECT label FROM label_weights WHERE variant = 'base')
+SELECT a.label AS actual, p.label AS predicted,
+       (SELECT count(*) FROM test t WHERE t.actual = a.label AND t.predicted = p.label) AS n
+FROM classes a, classes p"""
+
+CLASS_METRICS_SQL = "WITH " + _EVAL_CTE + r"""
+SELECT label, precision, recall, f1, support FROM metrics_f"""
+
+AVERAGED_METRICS_SQL = "WITH " + _EVAL_CTE + r"""
+SELECT average, precision, recall, f1, support FROM averages"""
+
+CLASSIFICATION_REPORT_SQL = "WITH " + _EVAL_CTE + r"""
+SELECT label AS name, precision, recall, f1, support FROM metrics_f
+UNION ALL
+SELECT 'accuracy', avg((actual = predicted)::INT), avg((actual = predicted)::INT), avg((actual = predicted)::INT),
+       count(*) FROM test
+UNION ALL
+SELECT average || ' avg', precision, recall, f1, support FROM averages"""
+
+CLASS_DISTRIBUTION_BY_SPLIT_SQL = "WITH split_rows AS (" + STRATIFIED_SPLIT_SQL + r""")
+SELECT split, label, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY split) AS share
+FROM split_rows GROUP BY split, label"""
+
+COMPARE_RUNS_SQL = r"""
+WITH starts AS (
+  SELECT run_id, row_number() OVER (ORDER BY min(logged_at) DESC, run_id DESC) AS recency FROM run_log GROUP BY run_id
+),
+pick AS (
+  SELECT (SELECT run_id FROM starts WHERE recency = 2) AS run_a, (SELECT run_id FROM starts WHERE recency = 1) AS run_b
+),
+last AS (
+  SELECT run_id, kind, key, arg_max(value, (step, logged_at)) AS value FROM run_log
+  WHERE run_id IN (SELECT run_a FROM pick UNION SELECT run_b FROM pick) GROUP BY run_id, kind, key
+),
+wide AS (
+  SELECT kind, key, max(value) FILTER (WHERE run_id = (SELECT run_a FROM pick)) AS value_a,
+         max(value) FILTER (WHERE run_id = (SELECT run_b FROM pick)) AS value_b
+  FROM last GROUP BY kind, key
+)
+SELECT kind, key, value_a, value_b,
+       CASE WHEN kind = 'metric' AND isfinite(try_cast(value_a AS DOUBLE)) AND isfinite(try_cast(value_b AS DOUBLE))
+            THEN try_cast(value_b AS DOUBLE) - try_cast(value_a AS DOUBLE) END AS delta
+FROM wide"""

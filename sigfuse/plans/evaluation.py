@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from sigfuse import schemas
 from sigfuse.operators.fusion import report_core
 from sigfuse.operators.metrics import cross_label_mean, nmi, within_group_mean
-from sigfuse.plans._sql import CLUSTERS_CTE, SIGNALS_CTE, UNITS_CTE
+from sigfuse.plans._sql import CLUSTERS_CTE, SIGNALS_CTE, UNITS_CTE, units_cte
+from sigfuse.plans.correlation import THREE_SOURCE_CHECK_SQL
 from sigfuse.plans.correlation import members, run_clustering
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
@@ -151,3 +152,50 @@ SINGLETON_ISOLATION_SQL = "WITH " + CLUSTERS_CTE + r"""
 SELECT count(*) AS singletons, count(*) FILTER (WHERE cluster_key IS NULL) AS isolated,
        CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE cluster_key IS NULL) / count(*) END AS rate
 FROM lone"""
+
+
+def _variant_units_cte(variant: str) -> str:
+    """Distinct signals with the unit vectors of ``variant``, as CTEs suffixed with the variant."""
+    return units_cte(variant, f"_{variant}") + f""",
+us_{variant} AS (SELECT s.id, s.incident_group_id, s.label, u.u FROM sig s JOIN unit_{variant} u USING (id)),
+within_{variant} AS (
+  SELECT avg(m) AS within FROM (
+    SELECT a.incident_group_id, avg(list_dot_product(a.u, b.u)) AS m
+    FROM us_{variant} a JOIN us_{variant} b ON a.incident_group_id = b.incident_group_id AND a.id < b.id
+    WHERE a.incident_group_id <> -1 GROUP BY a.incident_group_id)
+),
+label_mean_{variant} AS (
+  SELECT label, i, avg(x) AS x FROM (
+    SELECT label, unnest(u) AS x, unnest(range(1, 33)) AS i FROM us_{variant} WHERE label <> 'none')
+  GROUP BY label, i
+),
+cross_{variant} AS (
+  SELECT avg(d) AS c FROM (
+    SELECT sum(a.x * b.x) AS d FROM label_mean_{variant} a JOIN label_mean_{variant} b ON a.i = b.i AND a.label < b.label
+    GROUP BY a.label, b.label)
+)"""
+
+
+VARIANT_COMPARISON_SQL = ("WITH " + SIGNALS_CTE + "," + _variant_units_cte("base") + ","
+                          + _variant_units_cte("finetuned") + r""",
+rows AS (
+  SELECT 'base' AS variant, (SELECT within FROM within_base) AS within, (SELECT c FROM cross_base) AS "cross"
+  UNION ALL
+  SELECT 'finetuned', (SELECT within FROM within_finetuned), (SELECT c FROM cross_finetuned)
+),
+gaps AS (SELECT *, within - "cross" AS gap FROM rows)
+SELECT variant, within, "cross", gap,
+       (SELECT gap FROM gaps WHERE variant = 'finetuned') / greatest((SELECT gap FROM gaps WHERE variant = 'base'), 1e-6)
+         AS gap_ratio
+FROM gaps""")
+
+SIMILARITY_QUALITY_GATE_SQL = ("WITH w AS (" + WITHIN_GROUP_SIMILARITY_SQL + "),\nx AS (" + CROSS_LABEL_SIMILARITY_SQL
+                               + "),\nq AS (" + CLUSTER_NMI_SQL + "),\ne AS (" + THREE_SOURCE_CHECK_SQL + r"""),
+v AS (
+  SELECT (SELECT within FROM w) AS w, (SELECT "cross" FROM x) AS x, (SELECT nmi FROM q) AS q,
+         (SELECT CASE WHEN three_source = 0 THEN 1.0 ELSE three_source_high / three_source END FROM e) AS e
+)
+SELECT 'within' AS name, w AS value, 0.85 AS target, w >= 0.85 AS passed FROM v
+UNION ALL SELECT 'cross_below_within', x, w, x < w FROM v
+UNION ALL SELECT 'nmi', q, 0.80, q >= 0.80 FROM v
+UNION ALL SELECT 'escalation', e, 1.0, e >= 1.0 FROM v""")
