@@ -6,6 +6,9 @@ pair predicates instead of bucketed joins, recursive reachability instead
 of star contraction.  Tests compare the jobs with them.
 """
 
+# A character that is not Unicode white space (RE2's \S alone is ASCII-only).
+NON_BLANK = r"[^\s\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{0085}]"
+
 # Distinct signals with their parsed UTC event time and whole epoch seconds.
 SIGNALS_CTE = r"""
 sig AS (

@@ -11,10 +11,11 @@ from sigfuse.functions.vectors import is_usable, unit
 from sigfuse.operators.classify import predict
 from sigfuse.operators.numbering import dense_index
 from sigfuse.operators.search import search
-from sigfuse.plans._sql import CLUSTERS_CTE, UNITS_CTE
+from sigfuse.plans._sql import CLUSTERS_CTE, NON_BLANK, SIGNALS_CTE, UNITS_CTE
 from sigfuse.plans.classifier import read_weights
 from sigfuse.plans.correlation import run_clustering
-from sigfuse.plans.priority import scored
+from sigfuse.functions import priority as P
+from sigfuse.plans.priority import keyword_hits_sql, scored
 from sigfuse.session import read_table
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
@@ -92,7 +93,7 @@ qs AS (SELECT DISTINCT ON (query_id) * FROM query_texts ORDER BY query_id),
 qv AS (
   SELECT query_id, CASE WHEN threshold BETWEEN 0 AND 1 THEN threshold ELSE 0.8 END AS thr, embedding,
          sqrt(list_sum(list_transform(embedding, lambda x: x::DOUBLE * x::DOUBLE))) AS nrm
-  FROM qs WHERE regexp_matches(text, '\S') AND len(embedding) = 32 AND list_count(embedding) = 32
+  FROM qs WHERE regexp_matches(text, '""" + NON_BLANK + r"""') AND len(embedding) = 32 AND list_count(embedding) = 32
 ),
 qu AS (
   SELECT query_id, thr, list_transform(embedding, lambda x: CASE WHEN nrm > 0 THEN x::DOUBLE / nrm ELSE 0::DOUBLE END) AS u
@@ -120,3 +121,29 @@ FROM ranked r LEFT JOIN reach ON reach.id = r.id WHERE r.rank = 1"""
 ASSIGN_NEW_IDS_SQL = r"""
 WITH q AS (SELECT DISTINCT ON (query_id) query_id, asked_at FROM query_texts ORDER BY query_id)
 SELECT query_id, (SELECT max(id) FROM signals) + row_number() OVER (ORDER BY asked_at, query_id) AS new_id FROM q"""
+
+ANALYZE_QUERY_TEXTS_SQL = "WITH " + SIGNALS_CTE + "," + UNITS_CTE + "," + _MATCHES_CTE + f""",
+w AS (SELECT DISTINCT ON (label) label, coef, intercept FROM label_weights WHERE variant = 'base' ORDER BY label),
+qs_valid AS (SELECT qs.* FROM qs WHERE query_id IN (SELECT query_id FROM qu)),
+sc AS (
+  SELECT q.query_id, w.label, list_dot_product(w.coef::DOUBLE[], q.embedding::DOUBLE[]) + w.intercept AS s
+  FROM qs_valid q JOIN w ON true
+),
+pr AS (
+  SELECT query_id, label, exp(s - mx) / sum(exp(s - mx)) OVER (PARTITION BY query_id) AS prob
+  FROM (SELECT *, max(s) OVER (PARTITION BY query_id) AS mx FROM sc)
+),
+cls AS (SELECT query_id, (list(label ORDER BY prob DESC, label))[1] AS label, max(prob) AS confidence
+        FROM pr GROUP BY query_id),
+kw AS (
+  SELECT query_id, ({keyword_hits_sql(P.HIGH_TERMS)}) AS hi, ({keyword_hits_sql(P.MEDIUM_TERMS)}) AS med FROM qs_valid
+),
+top AS (
+  SELECT r.query_id, list({{'id': r.id, 'similarity': r.similarity, 'label': s.label,
+                            'source_type': s.source_type, 'text': s.text}} ORDER BY r.rank) AS matches
+  FROM ranked r JOIN sig s ON s.id = r.id WHERE r.rank <= 8 GROUP BY r.query_id
+)
+SELECT kw.query_id, cls.label, cls.confidence,
+       CASE WHEN hi > 0 THEN 'high' WHEN med > 0 THEN 'medium' ELSE 'low' END AS priority,
+       round(least((hi + 0.5 * med) / 13.0, 1.0), 4) AS score, coalesce(top.matches, []) AS matches
+FROM kw JOIN cls USING (query_id) LEFT JOIN top USING (query_id)"""
