@@ -62,7 +62,6 @@ def incidents_from_signals(signals: DataFrame) -> DataFrame:
 def expand_incidents(incidents: DataFrame, seed: int = 42) -> DataFrame:
     """(incident_group_id, label, start) -> signal rows in the signal schema (without received_at)."""
     spark = incidents.sparkSession
-    total = float(sum(LABEL_SHARES.values()))
     quota = F.lit(0.0)
     for lab, share in LABEL_SHARES.items():
         quota = F.when(F.col("label") == lab, F.lit(share / LABEL_SHARES["authentication_failure"])).otherwise(quota)
