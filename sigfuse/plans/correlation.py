@@ -88,7 +88,8 @@ def run_clustering(spark: SparkSession, base_dir: str, threshold: float = THRESH
     key = (id(spark.sparkContext), base_dir, threshold, window, snap)
     if snap is not None and key in _PUBLISHED:
         return _PUBLISHED[key]
-    c = cluster_signals(correlatable_signals(spark, base_dir), threshold, window)
+    # The published points omit the free text (the widest column); the jobs that show it join it back.
+    c = cluster_signals(correlatable_signals(spark, base_dir).drop("text", "timestamp"), threshold, window)
     if snap is not None:
         _PUBLISHED[key] = c
     return c
@@ -186,7 +187,8 @@ def cluster_details(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each cluster's report fields with its members in time order."""
     c = run_clustering(spark, base_dir)
     rep = build_reports(c)
-    m = members(c)
+    texts = distinct_signals(read_signals(spark, base_dir)).select("id", "text")
+    m = members(c).join(texts, "id")
     lists = m.groupBy("cluster_key").agg(F.sort_array(F.collect_list(F.struct(
         "event_time", "id", "source_type", "text", "label", "priority"))).alias("ms"))
     lists = lists.select("cluster_key", F.transform("ms", lambda s: F.struct(
