@@ -316,7 +316,7 @@ SELECT (SELECT count(*) FROM sizes) AS clusters, (SELECT coalesce(sum(n), 0) FRO
        (SELECT coalesce(max(n), 0) FROM sizes) AS largest"""
 
 # Report fields; confidence from every member pair.
-_REPORTS_BODY = r"""
+REPORTS_BODY_SQL = r"""
 , lab AS (
   SELECT cluster_key, label, count(*) AS n, min(id) AS first_id FROM mem GROUP BY ALL
 ),
@@ -331,7 +331,7 @@ src AS (
 ),
 core AS (
   SELECT cluster_key, count(DISTINCT coalesce(source_type, chr(0))) >= 2 AS escalated,
-         arg_min(priority, id) AS first_priority, count(*) AS signal_count, list(id ORDER BY id) AS incident_ids
+         arg_min_null(priority, id) AS first_priority, count(*) AS signal_count, list(id ORDER BY id) AS incident_ids
   FROM mem GROUP BY cluster_key
 ),
 conf AS (
@@ -345,9 +345,9 @@ reports AS (
   FROM core c JOIN typ t USING (cluster_key) LEFT JOIN src s USING (cluster_key) JOIN conf f USING (cluster_key)
 )"""
 
-FUSED_REPORTS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + "\nSELECT * FROM reports"
+FUSED_REPORTS_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + "\nSELECT * FROM reports"
 
-REPORT_KPIS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+REPORT_KPIS_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 SELECT count(*) AS clusters, (SELECT count(*) FROM pts) - coalesce(sum(signal_count), 0) AS singletons,
        count(*) FILTER (WHERE priority = 'high') AS high_priority, coalesce(sum(signal_count), 0) AS clustered
 FROM reports"""
@@ -372,12 +372,12 @@ SELECT min(id) AS session_key, to_timestamp(min(t))::TIMESTAMP AS session_start,
        to_timestamp(max(t))::TIMESTAMP AS session_end, count(*) AS signals
 FROM numbered GROUP BY sid"""
 
-ESCALATE_MEMBERS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+ESCALATE_MEMBERS_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 SELECT m.id, m.cluster_key, m.source_type, c.escalated,
        CASE WHEN c.escalated THEN 'high' ELSE m.priority END AS priority
 FROM mem m JOIN core c USING (cluster_key)"""
 
-THREE_SOURCE_CHECK_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+THREE_SOURCE_CHECK_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 , three AS (
   SELECT cluster_key FROM mem GROUP BY cluster_key
   HAVING count(DISTINCT source_type) FILTER (WHERE source_type IN ('ticket', 'log', 'alert')) = 3
@@ -390,10 +390,10 @@ HEALTH_COUNTS_SQL = "WITH " + CLUSTERS_CTE + r"""
 SELECT 'ok' AS status, (SELECT count(DISTINCT id) FROM signals) AS total_signals,
        (SELECT count(DISTINCT cluster_key) FROM mem) AS total_clusters"""
 
-REPORT_PREVIEW_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+REPORT_PREVIEW_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 SELECT cluster_key, type, priority, signal_count FROM reports ORDER BY cluster_key LIMIT 5"""
 
-REPORT_LISTING_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+REPORT_LISTING_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 SELECT cluster_key,
        row_number() OVER (ORDER BY CASE priority WHEN 'high' THEN 0 WHEN 'medium' THEN 1 WHEN 'low' THEN 2 ELSE 3 END,
                           signal_count DESC, cluster_key) AS position,
@@ -402,7 +402,7 @@ SELECT cluster_key,
        upper(priority) AS priority_display, array_to_string(sources, ', ') AS sources_display, signal_count
 FROM reports"""
 
-CLUSTER_DETAILS_SQL = "WITH " + CLUSTERS_CTE + _REPORTS_BODY + r"""
+CLUSTER_DETAILS_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
 , lists AS (
   SELECT cluster_key,
          list({'id': id, 'event_time': event_time, 'source_type': source_type, 'text': text,
