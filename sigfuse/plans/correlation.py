@@ -197,6 +197,29 @@ def cluster_details(spark: SparkSession, base_dir: str) -> DataFrame:
     return rep.join(lists, "cluster_key").select("cluster_key", "type", "priority", "confidence", "members")
 
 
+def cluster_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per cluster: first and last event time, span, and the order in which sources reported.
+
+    Sources are listed once each (raw, non-null) in the order of their first
+    member by event time, then id; ``lead_source`` is the source of the
+    earliest member (null when that member has none).
+    """
+    c = run_clustering(spark, base_dir)
+    m = members(c)
+    per_src = (m.filter(F.col("source_type").isNotNull()).groupBy("cluster_key", "source_type")
+               .agg(F.min(F.struct("t", "id")).alias("first")))
+    order = per_src.groupBy("cluster_key").agg(
+        F.transform(F.sort_array(F.collect_list(F.struct("first", "source_type"))),
+                    lambda s: s["source_type"]).alias("source_order"))
+    span = m.groupBy("cluster_key").agg(
+        F.min("event_time").alias("first_event"), F.max("event_time").alias("last_event"),
+        (F.max("t") - F.min("t")).cast("long").alias("span_seconds"), F.count("*").cast("long").alias("signal_count"),
+        F.min_by("source_type", F.struct("t", "id")).alias("lead_source"))
+    return (span.join(order, "cluster_key", "left")
+            .select("cluster_key", "first_event", "last_event", "span_seconds", "signal_count", "lead_source",
+                    F.coalesce("source_order", F.array().cast("array<string>")).alias("source_order")))
+
+
 def _light_reports(c: Clustering) -> DataFrame:
     """Report fields that need no pairwise work: type, priority, sources, size."""
     m = members(c)
@@ -410,3 +433,13 @@ CLUSTER_DETAILS_SQL = "WITH " + CLUSTERS_CTE + REPORTS_BODY_SQL + r"""
   FROM mem GROUP BY cluster_key
 )
 SELECT r.cluster_key, r.type, r.priority, r.confidence, l.members FROM reports r JOIN lists l USING (cluster_key)"""
+
+CLUSTER_TIMELINE_SQL = "WITH " + CLUSTERS_CTE + r"""
+, first_src AS (
+  SELECT cluster_key, source_type, min((t, id)) AS first FROM mem WHERE source_type IS NOT NULL GROUP BY ALL
+),
+src_order AS (SELECT cluster_key, list(source_type ORDER BY first) AS source_order FROM first_src GROUP BY cluster_key)
+SELECT m.cluster_key, min(m.event_time) AS first_event, max(m.event_time) AS last_event, max(m.t) - min(m.t) AS span_seconds,
+       count(*) AS signal_count, arg_min_null(m.source_type, (m.t, m.id)) AS lead_source,
+       coalesce(any_value(o.source_order), []) AS source_order
+FROM mem m LEFT JOIN src_order o USING (cluster_key) GROUP BY m.cluster_key"""
