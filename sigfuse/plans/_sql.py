@@ -1,6 +1,6 @@
 """Shared building blocks of the reference SQL (DuckDB dialect).
 
-The reference queries restate each job's definition in plain SQL over the
+The reference SQL statements restate each job's definition in plain SQL over the
 same tables (registered as views under their table names): brute-force
 pair predicates instead of bucketed joins, recursive reachability instead
 of star contraction.  Tests compare the jobs with them.
