@@ -77,15 +77,23 @@ def load_signals(raw: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
             spark.read.parquet(f"{out_dir}/signals_rejected"))
 
 
+# CSV settings that keep values verbatim: quoted multi-line text, no trimming
+# (Spark trims on write by default), microsecond times, and a missing value
+# written as \N so that it stays distinct from an empty text.
+_CSV_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "quote": '"',
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                "nullValue": "\\N", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def read_signals_csv(spark: SparkSession, path: str) -> DataFrame:
     """Signals exported as CSV with a header; same explicit schema."""
-    return spark.read.schema(schemas.SIGNALS).option("header", True).csv(path)
+    return spark.read.schema(schemas.SIGNALS).options(**_CSV_OPTIONS).csv(path)
 
 
 def write_signals(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a signal table as Parquet or header CSV."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**_CSV_OPTIONS).csv(path)
     else:
         writer.parquet(path)
