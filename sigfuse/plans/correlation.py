@@ -119,12 +119,28 @@ def members(c: Clustering) -> DataFrame:
     return c.points.join(c.membership, "id")
 
 
+def cluster_confidence(c: Clustering, m: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(cluster_key, confidence): best cosine over all member pairs.
+
+    A two-member cluster's only pair is its one link, whose cosine the edge
+    table already holds; only clusters of three or more go through the
+    all-pairs kernel (their best pair may join two members more than a
+    window apart).
+    """
+    pairs = sizes.filter(F.col("signal_count") == 2).select("cluster_key")
+    linked = (c.edges.select(F.col("id_a").alias("id"), "cosine").join(c.membership, "id")
+              .join(pairs, "cluster_key", "left_semi")
+              .groupBy("cluster_key").agg(F.max("cosine").alias("confidence")))
+    larger = m.join(sizes.filter(F.col("signal_count") > 2).select("cluster_key"), "cluster_key", "left_semi")
+    return linked.unionByName(max_pair_cosine(larger, schemas.VECTOR_DIM))
+
+
 def build_reports(c: Clustering) -> DataFrame:
     m = members(c).persist(StorageLevel.MEMORY_AND_DISK)
     core = report_core(m)
     rep = (core.join(majority_type(m), "cluster_key")
            .join(ordered_sources(m), "cluster_key", "left")
-           .join(max_pair_cosine(m, schemas.VECTOR_DIM), "cluster_key")
+           .join(cluster_confidence(c, m, core.select("cluster_key", "signal_count")), "cluster_key")
            .join(_numbered(c), "cluster_key"))
     return rep.select(
         "cluster_key", "cluster_id", "type", "priority",
