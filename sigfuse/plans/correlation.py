@@ -236,6 +236,30 @@ def cluster_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("source_order", F.array().cast("array<string>")).alias("source_order")))
 
 
+def source_pair_lag(spark: SparkSession, base_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """For clusters holding two sources, how long after one source's first signal the other's arrives.
+
+    One row per pair of raw sources (source_a < source_b alphabetically):
+    clusters holding both, and the mean and approximate p50 / p90 of
+    lag = first event time of source_b minus that of source_a in seconds
+    (negative when source_b reports first).  Each cluster contributes one
+    row per distinct source, so the pair join is bounded by the number of
+    source values, not by cluster size.
+    """
+    c = run_clustering(spark, base_dir)
+    firsts = (members(c).filter(F.col("source_type").isNotNull())
+              .groupBy("cluster_key", "source_type").agg(F.min("t").alias("t")))
+    a = firsts.select("cluster_key", F.col("source_type").alias("source_a"), F.col("t").alias("ta"))
+    b = firsts.select("cluster_key", F.col("source_type").alias("source_b"), F.col("t").alias("tb"))
+    lag = (a.join(b, "cluster_key").filter(F.col("source_a") < F.col("source_b"))
+           .select("source_a", "source_b", (F.col("tb") - F.col("ta")).cast("double").alias("lag")))
+    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
+    return (lag.groupBy("source_a", "source_b")
+            .agg(F.count("*").cast("long").alias("clusters"), F.avg("lag").alias("mean_seconds"), q.alias("q"))
+            .select("source_a", "source_b", "clusters", "mean_seconds",
+                    F.col("q")[0].alias("p50_seconds"), F.col("q")[1].alias("p90_seconds")))
+
+
 def _light_reports(c: Clustering) -> DataFrame:
     """Report fields that need no pairwise work: type, priority, sources, size."""
     m = members(c)
