@@ -17,6 +17,7 @@ from sigfuse.sources import vectors as V
 
 
 def read_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored classifier: one coefficient row per (variant, label)."""
     return read_table(spark, base_dir, "label_weights", schemas.LABEL_WEIGHTS)
 
 
@@ -29,10 +30,12 @@ def labelled_set(spark: SparkSession, base_dir: str, variant: str = "base") -> D
 
 
 def split_set(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Labelled signals with their base vectors and the seeded train/test split."""
     return C.stratified_split(labelled_set(spark, base_dir), seed)
 
 
 def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
+    """Seeded, reproducible 80/20 split of the labelled signals with exact per-class test quotas, written as a table."""
     out = split_set(spark, base_dir, seed).select("id", "label", "split")
     return write_and_read(out, f"{out_dir or new_work_dir(spark, 'split')}/split")
 
@@ -43,6 +46,7 @@ def predictions(spark: SparkSession, base_dir: str, variant: str = "base") -> Da
 
 
 def classify_signals(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
+    """Predicted incident type and its probability for every signal with a usable vector."""
     sig = S.distinct_signals(S.read_signals(spark, base_dir)).select("id")
     vec = V.usable_vectors(V.read_vectors(spark, base_dir), variant).select("id", "embedding")
     p = C.predict(sig.join(vec, "id"), read_weights(spark, base_dir), variant)
@@ -50,6 +54,7 @@ def classify_signals(spark: SparkSession, base_dir: str, variant: str = "base")
 
 
 def class_probabilities(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
+    """Probability of every incident type per signal, for display and for downstream thresholds."""
     sig = S.distinct_signals(S.read_signals(spark, base_dir)).select("id")
     vec = V.usable_vectors(V.read_vectors(spark, base_dir), variant).select("id", "embedding")
     p = C.predict(sig.join(vec, "id"), read_weights(spark, base_dir), variant)
@@ -57,6 +62,7 @@ def class_probabilities(spark: SparkSession, base_dir: str, variant: str = "base
 
 
 def classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy of the stored classifier on the train and test parts of the seeded split."""
     p = predictions(spark, base_dir)
     return (p.groupBy("split").agg(F.count("*").cast("long").alias("n"),
                                    F.sum((F.col("pred_label") == F.col("label")).cast("long")).alias("correct"))
@@ -69,19 +75,23 @@ def _test_pairs(spark, base_dir):
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """True against predicted type on the test part, every cell present (zeros included)."""
     w = read_weights(spark, base_dir).filter(F.col("variant") == "base").select("label")
     return confusion(_test_pairs(spark, base_dir), w)
 
 
 def class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support on the test part (0 where undefined)."""
     return class_metrics_table(_test_pairs(spark, base_dir))
 
 
 def averaged_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Macro and support-weighted averages of the per-class metrics."""
     return averaged(class_metrics_table(_test_pairs(spark, base_dir)))
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-class metrics, accuracy and both averages in one table."""
     pairs = _test_pairs(spark, base_dir)
     per = class_metrics_table(pairs)
     acc = pairs.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("a"),
@@ -95,6 +105,7 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def class_distribution_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Class counts and shares in the train and test parts side by side."""
     s = split_set(spark, base_dir)
     counts = s.groupBy("split", "label").agg(F.count("*").cast("long").alias("n"))
     sizes = s.groupBy("split").agg(F.count("*").alias("size"))

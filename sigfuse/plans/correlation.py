@@ -136,6 +136,7 @@ def cluster_confidence(c: Clustering, m: DataFrame, sizes: DataFrame) -> DataFra
 
 
 def build_reports(c: Clustering) -> DataFrame:
+    """Fused report per cluster: majority type, priority with escalation, sources, size, members, confidence."""
     m = members(c).persist(StorageLevel.MEMORY_AND_DISK)
     core = report_core(m)
     rep = (core.join(majority_type(m), "cluster_key")
@@ -268,6 +269,7 @@ def _light_reports(c: Clustering) -> DataFrame:
 
 
 def report_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline numbers of the report view: clusters, unclustered signals, high-priority clusters, clustered signals."""
     c = run_clustering(spark, base_dir)
     rep = report_core(members(c))
     stats = rep.agg(F.count("*").alias("clusters"),
@@ -304,11 +306,13 @@ def report_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 
 def escalate_members(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each clustered signal with its cluster's escalation: high when the cluster spans two or more sources."""
     c = run_clustering(spark, base_dir)
     return _escalate(members(c)).select("id", "cluster_key", "source_type", "escalated", "priority")
 
 
 def three_source_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether every cluster reported by ticket, log and alert alike is reported as high priority."""
     c = run_clustering(spark, base_dir)
     m = members(c)
     has3 = m.groupBy("cluster_key").agg(
@@ -323,6 +327,7 @@ def three_source_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def health_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Service health: total signals and current clusters."""
     c = run_clustering(spark, base_dir)
     total = distinct_signals(read_signals(spark, base_dir)).count()
     clusters = c.membership.agg(F.countDistinct("cluster_key").alias("total_clusters"))
@@ -355,6 +360,7 @@ def bucket_sessions(pts: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def sessions_of(pts: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Time sessions of the points: runs of signals with no gap over ``window`` seconds."""
     return (bucket_sessions(pts, window).groupBy("sid")
             .agg(F.min("min_id").alias("session_key"), F.min("t0").alias("t0"),
                  F.max("t1").alias("t1"), F.sum("n").alias("signals"))

@@ -22,17 +22,20 @@ def _units(spark, base_dir, variant):
 
 
 def within_group_similarity(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
+    """Mean cosine within true incidents, each incident weighted equally (incidents of one signal skipped)."""
     u = _units(spark, base_dir, variant).filter(F.col("incident_group_id") != -1)
     return within_group_mean(u, "incident_group_id", schemas.VECTOR_DIM).select(
         F.lit(variant).alias("variant"), "within", "groups")
 
 
 def cross_label_similarity(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
+    """Expected cosine between signals of two different incident types."""
     u = _units(spark, base_dir, variant).filter(F.col("label") != "none")
     return cross_label_mean(u, schemas.VECTOR_DIM).select(F.lit(variant).alias("variant"), "cross")
 
 
 def variant_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Within-incident and cross-type similarity per encoder variant, their gap and the gap ratio."""
     rows = None
     for v in ("base", "finetuned"):
         w = within_group_similarity(spark, base_dir, v)
@@ -55,11 +58,13 @@ def _found_truth(spark, base_dir):
 
 
 def cluster_nmi(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalised mutual information between found clusters (noise as one label) and true incidents."""
     _, lab = _found_truth(spark, base_dir)
     return nmi(lab)
 
 
 def singleton_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of true lone signals that the clustering leaves as noise."""
     c = run_clustering(spark, base_dir)
     lone = c.points.filter((F.col("incident_group_id") == -1) & (F.col("label") == "none")).select("id")
     flagged = lone.join(c.membership, "id", "left")

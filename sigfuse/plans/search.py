@@ -25,6 +25,7 @@ TOP_K = 8
 
 
 def read_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Analyst query texts, exact repeats once."""
     return read_table(spark, base_dir, "query_texts", schemas.QUERY_TEXTS).dropDuplicates(["query_id"])
 
 
@@ -36,21 +37,25 @@ def valid_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Unit base vectors of the known signals, the corpus analyst queries are matched against."""
     ids = S.distinct_signals(S.read_signals(spark, base_dir)).select("id")
     vec = V.unit_vectors(V.read_vectors(spark, base_dir), "base").select("id", "unit")
     return vec.join(ids, "id", "left_semi")
 
 
 def threshold_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every signal at or above each query's similarity threshold, with the similarity."""
     return search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM)
 
 
 def similar_to_queries(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
+    """The eight most similar signals per analyst query at or above its threshold, best first."""
     m = search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM, top_k=k)
     return m.select("query_id", F.col("rank").cast("int"), "id", "similarity")
 
 
 def best_match_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per analyst query its single best-matching signal (no time gate) and that signal's cluster."""
     best = search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM, top_k=1)
     c = run_clustering(spark, base_dir)
     return (best.join(c.membership, "id", "left")

@@ -11,20 +11,24 @@ from sigfuse.sources import vectors as V
 
 
 def load_signal_vectors(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Usable vectors of known signals normalised to unit length, written partitioned by variant."""
     sig = S.read_signals(spark, base_dir)
     return V.load_signal_vectors(sig, V.read_vectors(spark, base_dir),
                                  out_dir or new_work_dir(spark, "vectors"))
 
 
 def vector_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per encoder variant: signals with and without a usable vector, orphan, malformed and all-zero vectors."""
     return V.vector_coverage(S.read_signals(spark, base_dir), V.read_vectors(spark, base_dir))
 
 
 def duplicate_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Embeddings shared by two or more distinct signals within one variant."""
     return V.duplicate_embeddings(V.read_vectors(spark, base_dir))
 
 
 def select_variant(spark: SparkSession, base_dir: str, requested: str = "finetuned") -> DataFrame:
+    """Vectors of the requested variant, or of base when that variant has no usable rows."""
     return V.select_variant(V.read_vectors(spark, base_dir), requested)
 
 

@@ -11,6 +11,7 @@ from sigfuse.session import read_table
 
 
 def read_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw signal-vector table with its fixed schema."""
     return read_table(spark, base_dir, "signal_vectors", schemas.SIGNAL_VECTORS)
 
 
