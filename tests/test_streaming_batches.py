@@ -56,3 +56,20 @@ def test_split_and_resumed_stream_equals_batch(spark, tmp_path, name, run, sql,
     _feed(files[2:], source)
     final = run(spark, base, source, work)
     assert_same(final, duck(base), sql, cols)
+
+
+def test_late_rows_go_to_the_side_table(spark, tmp_path):
+    base = data_dir("odd")
+    files = _stage_parts(spark, base, str(tmp_path / "stage"))
+    source, work = str(tmp_path / "source"), str(tmp_path / "work")
+    _feed(files, source)
+    c = SC.run_stream_correlation(spark, base, source, "*.parquet", work, lateness=0, clusters=False)
+    late = {r["id"] for r in c.late().collect()}
+    kept = {r["id"] for r in c.points().collect()}
+    con = duck(base)
+    everyone = {r[0] for r in con.execute("WITH " + SC.POINTS_EDGES_CTE + " SELECT id FROM pts").fetchall()}
+    assert late, "positional batches hold events older than the first batch's latest"
+    assert not late & kept and late | kept == everyone
+    links = {(a, b) for a, b in con.execute("WITH " + SC.POINTS_EDGES_CTE + " SELECT id_a, id_b FROM edges").fetchall()}
+    got = {(r["id_a"], r["id_b"]) for r in c.edges().collect()}
+    assert got == {(a, b) for a, b in links if a in kept and b in kept}
