@@ -73,3 +73,18 @@ def test_late_rows_go_to_the_side_table(spark, tmp_path):
     links = {(a, b) for a, b in con.execute("WITH " + SC.POINTS_EDGES_CTE + " SELECT id_a, id_b FROM edges").fetchall()}
     got = {(r["id_a"], r["id_b"]) for r in c.edges().collect()}
     assert got == {(a, b) for a, b in links if a in kept and b in kept}
+
+
+def test_retried_batch_leaves_the_same_clusters(spark, tmp_path):
+    base = data_dir("odd")
+    sig = spark.read.parquet(f"{base}/signals.parquet")
+    half = F.pmod(F.monotonically_increasing_id(), F.lit(2))
+    sig.filter(half == 0).write.parquet(str(tmp_path / "b0"))
+    sig.filter(half == 1).write.parquet(str(tmp_path / "b1"))
+    b0, b1 = spark.read.parquet(str(tmp_path / "b0")), spark.read.parquet(str(tmp_path / "b1"))
+    c = SC.StreamCorrelator(spark, base, str(tmp_path / "work"), lateness=10 ** 9, clusters=True)
+    c.process(b0, 0)
+    c.process(b1, 1)
+    c.process(b1, 1)  # the same micro-batch delivered again after a failure
+    assert_same(c.reports(), duck(base), SC.STREAM_CLUSTERS_SQL, ["cluster_key", "signal_count", "incident_ids"])
+    assert_same(c.edges(), duck(base), SC.STREAM_EDGES_SQL, ["id_a", "id_b", "cosine"])
