@@ -63,6 +63,26 @@ def cluster_nmi(spark: SparkSession, base_dir: str) -> DataFrame:
     return nmi(lab)
 
 
+def incident_recall_by_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a true incident comes out as one cluster, by type and by how many of its signals are correlatable.
+
+    Incidents with at least two correlatable signals count (the "no incident"
+    key is left out); an incident is recovered when all of them share one
+    cluster (which may hold other signals too).  coverage is the number of
+    its correlatable signals, clipped at three.
+    """
+    c = run_clustering(spark, base_dir)
+    pts = c.points.filter(F.col("incident_group_id") != -1).select("id", "incident_group_id", "label")
+    per = (pts.join(c.membership, "id", "left").groupBy("incident_group_id")
+           .agg(F.count("*").alias("n"), F.min_by("label", "id").alias("label"),
+                F.count("cluster_key").alias("clustered"), F.countDistinct("cluster_key").alias("keys"))
+           .filter(F.col("n") >= 2))
+    recovered = ((F.col("clustered") == F.col("n")) & (F.col("keys") == 1)).cast("long")
+    return (per.groupBy("label", F.least("n", F.lit(3)).cast("int").alias("coverage"))
+            .agg(F.count("*").cast("long").alias("incidents"), F.sum(recovered).alias("recovered"))
+            .withColumn("recall", F.col("recovered") / F.col("incidents")))
+
+
 def singleton_isolation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of true lone signals that the clustering leaves as noise."""
     c = run_clustering(spark, base_dir)
@@ -204,3 +224,15 @@ SELECT 'within' AS name, w AS value, 0.85 AS target, w >= 0.85 AS passed FROM v
 UNION ALL SELECT 'cross_below_within', x, w, x < w FROM v
 UNION ALL SELECT 'nmi', q, 0.80, q >= 0.80 FROM v
 UNION ALL SELECT 'escalation', e, 1.0, e >= 1.0 FROM v""")
+
+INCIDENT_RECALL_BY_COVERAGE_SQL = "WITH " + CLUSTERS_CTE + r"""
+, per AS (
+  SELECT p.incident_group_id, count(*) AS n, arg_min_null(p.label, p.id) AS label,
+         count(r.cluster_key) AS clustered, count(DISTINCT r.cluster_key) AS keys
+  FROM pts p LEFT JOIN reach r USING (id) WHERE p.incident_group_id <> -1
+  GROUP BY p.incident_group_id HAVING count(*) >= 2
+)
+SELECT label, least(n, 3)::INTEGER AS coverage, count(*) AS incidents,
+       count(*) FILTER (WHERE clustered = n AND keys = 1) AS recovered,
+       count(*) FILTER (WHERE clustered = n AND keys = 1) / count(*) AS recall
+FROM per GROUP BY label, least(n, 3)"""

@@ -6,6 +6,7 @@ import pytest
 
 from conftest import assert_same, data_dir, duck
 from sigfuse.plans import correlation as C
+from sigfuse.plans import evaluation as EV
 from sigfuse.plans import feedback as FB
 from sigfuse.plans import study as S
 
@@ -88,3 +89,10 @@ def test_source_pair_lag_against_members(spark, scale):
             v = r[col]
             assert v in xs
             assert sum(x < v for x in xs) <= p * n + tol and sum(x <= v for x in xs) >= p * n - tol
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_incident_recall_matches_sql(spark, scale):
+    base = data_dir(scale)
+    assert_same(EV.incident_recall_by_coverage(spark, base), duck(base), EV.INCIDENT_RECALL_BY_COVERAGE_SQL,
+                ["label", "coverage", "incidents", "recovered", "recall"])
