@@ -12,6 +12,7 @@ from sigfuse.plans import density as D
 from sigfuse.plans import encode as ENC
 from sigfuse.plans import generate as G
 from sigfuse.plans import maps as M
+from sigfuse.plans import priority as PR
 
 SCALES = ["sf0.001", "odd"]
 
@@ -258,3 +259,29 @@ def test_encoded_texts_are_fixed_length_and_repeatable(spark, scale):
     assert all(len(r["embedding"]) == 32 and r["variant"] == "base" for r in rows)
     again = {r["id"]: r["embedding"] for r in ENC.encode_texts(spark, base).collect()}
     assert all(np.allclose(r["embedding"], again[r["id"]]) for r in rows)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_custom_lexicon_equals_substring_brute_force(spark, scale):
+    base = data_dir(scale)
+    # A made-up lexicon: overlapping terms, mixed case, a term at both levels, and rows to be ignored.
+    raw = [("time", "medium"), ("timeout", "high"), ("DISK", "high"), ("disk", "medium"), ("fail", "high"),
+           ("é", "medium"), ("ignored", "low"), ("", "high"), ("error", " Medium ")]
+    lex = spark.createDataFrame(raw, "term string, level string")
+    terms = {}
+    for term, level in sorted((t.lower(), lv.strip().lower()) for t, lv in raw):
+        if term and level in ("high", "medium"):
+            terms.setdefault(term, level)
+    n_high = sum(1 for v in terms.values() if v == "high")
+    denom = n_high + 0.5 * (len(terms) - n_high)
+    texts = {r["id"]: r["text"] for r in spark.read.parquet(f"{base}/signals.parquet").select("id", "text").collect()}
+    got = {r["id"]: r for r in PR.lexicon_priority(spark, base, lexicon=lex).collect()}
+    assert set(got) == set(texts)
+    for i, text in texts.items():
+        low = (text or "").lower()
+        hi = sum(1 for t, lv in terms.items() if lv == "high" and t in low)
+        med = sum(1 for t, lv in terms.items() if lv == "medium" and t in low)
+        r = got[i]
+        assert (r["high_hits"], r["medium_hits"]) == (hi, med)
+        assert abs(r["score"] - round(min((hi + 0.5 * med) / denom, 1.0), 4)) < 1e-9
+        assert r["level"] == ("high" if hi else "medium" if med else "low")
