@@ -13,6 +13,7 @@ from sigfuse.plans import encode as ENC
 from sigfuse.plans import generate as G
 from sigfuse.plans import maps as M
 from sigfuse.plans import priority as PR
+from sigfuse.plans import vectors as VP
 
 SCALES = ["sf0.001", "odd"]
 
@@ -285,3 +286,20 @@ def test_custom_lexicon_equals_substring_brute_force(spark, scale):
         assert (r["high_hits"], r["medium_hits"]) == (hi, med)
         assert abs(r["score"] - round(min((hi + 0.5 * med) / denom, 1.0), 4)) < 1e-9
         assert r["level"] == ("high" if hi else "medium" if med else "low")
+
+
+@pytest.mark.parametrize("requested", ["nonexistent", "Finetuned"])
+def test_select_variant_falls_back_to_base(spark, requested):
+    base = data_dir("odd")
+    got = VP.select_variant(spark, base, requested=requested).collect()
+    assert got and {r["variant_used"] for r in got} == {"base"}
+    usable_base = VP.select_variant(spark, base, requested="base").collect()
+    assert sorted(r["id"] for r in got) == sorted(r["id"] for r in usable_base)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_min_samples_two_equals_temporal_clusters(spark, scale):
+    base = data_dir(scale)
+    k2 = {r["id"]: r["cluster_key"] for r in D.clusters_min_samples(spark, base, k=2).collect()}
+    plain = {r["id"]: r["cluster_key"] for r in C.temporal_clusters(spark, base).collect()}
+    assert k2 == plain
