@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -13,6 +15,7 @@ from sigfuse.plans import encode as ENC
 from sigfuse.plans import generate as G
 from sigfuse.plans import maps as M
 from sigfuse.plans import priority as PR
+from sigfuse.plans import study as ST
 from sigfuse.plans import vectors as VP
 
 SCALES = ["sf0.001", "odd"]
@@ -303,3 +306,21 @@ def test_min_samples_two_equals_temporal_clusters(spark, scale):
     k2 = {r["id"]: r["cluster_key"] for r in D.clusters_min_samples(spark, base, k=2).collect()}
     plain = {r["id"]: r["cluster_key"] for r in C.temporal_clusters(spark, base).collect()}
     assert k2 == plain
+
+
+def test_renumbering_follows_the_seed(spark):
+    base = data_dir("odd")
+    ids = sorted({r["id"] for r in spark.read.parquet(f"{base}/signals.parquet").select("id").collect()})
+    want = sorted(ids, key=lambda i: (hashlib.md5(f"7:{i}".encode()).hexdigest(), i))
+    got = {r["id"]: r["position"] for r in ST.shuffle_renumber(spark, base, seed=7).collect()}
+    assert [i for i, _ in sorted(got.items(), key=lambda kv: kv[1])] == want
+    assert sorted(got.values()) == list(range(len(ids)))
+
+
+def test_label_filter_takes_any_set(spark):
+    base = data_dir("odd")
+    rows = spark.read.parquet(f"{base}/signals.parquet").select("id", "label").distinct().collect()
+    want = {r["id"] for r in rows if r["label"] in ("certificate_expiry", "none", "not_a_label")}
+    got = [r["id"] for r in ST.signals_by_label(spark, base, labels=("certificate_expiry", "none", "not_a_label"))
+           .collect()]
+    assert len(got) == len(set(got)) and set(got) == want
