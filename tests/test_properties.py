@@ -324,3 +324,32 @@ def test_label_filter_takes_any_set(spark):
     got = [r["id"] for r in ST.signals_by_label(spark, base, labels=("certificate_expiry", "none", "not_a_label"))
            .collect()]
     assert len(got) == len(set(got)) and set(got) == want
+
+
+def test_compare_named_runs(spark):
+    base = data_dir("sf0.001")
+    log = spark.read.parquet(f"{base}/run_log.parquet").collect()
+    runs = sorted({r["run_id"] for r in log})
+    run_a, run_b = runs[0], runs[1]
+    last = {}
+    for r in log:
+        if r["run_id"] in (run_a, run_b):
+            k = (r["run_id"], r["kind"], r["key"])
+            if k not in last or (r["step"], r["logged_at"]) > last[k][0]:
+                last[k] = ((r["step"], r["logged_at"]), r["value"])
+    keys = {(kind, key) for _, kind, key in last}
+    got = {(r["kind"], r["key"]): r for r in K.compare_runs(spark, base, run_a=run_a, run_b=run_b).collect()}
+    assert set(got) == keys
+    for kind, key in keys:
+        va = last.get((run_a, kind, key), (None, None))[1]
+        vb = last.get((run_b, kind, key), (None, None))[1]
+        r = got[(kind, key)]
+        assert (r["value_a"], r["value_b"]) == (va, vb)
+        try:
+            fa, fb = float(va), float(vb)
+        except (TypeError, ValueError):
+            fa = fb = float("nan")
+        finite = kind == "metric" and all(x == x and abs(x) != float("inf") for x in (fa, fb))
+        assert (r["delta"] is None) == (not finite)
+        if finite:
+            assert abs(r["delta"] - (fb - fa)) < 1e-9
