@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,9 @@ from sigfuse.llm.mixture import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicates
 from sigfuse.llm.quality import QualityModel, document_statistics, fit_quality, score_quality
 from sigfuse.llm.secret_scan import scan_secrets
+from sigfuse.llm.sentence_pieces import decode_documents, encode_documents, load_pieces
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
+from sigfuse.llm.vantage_trees import nearest_vectors
 from sigfuse.session import new_work_dir, read_table, write_and_read
 
 #: Most labelled documents of each class that train the toxicity tagger.
@@ -75,3 +79,22 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group near-duplicate documents and mark the one of each group to keep; see ``near_duplicates``."""
     return near_duplicates(documents(spark, base_dir))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 nearest vectors of every hundredth id, searched among all vectors; see ``nearest_vectors``."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest_vectors(vectors, vectors.filter(F.col("vec_id") % 100 == 0))
+
+
+def piece_model(folder: str | None = None) -> str:
+    """Path of the piece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether decoding them restores its text (null for a null text)."""
+    pieces = load_pieces(piece_model())
+    encoded = encode_documents(documents(spark, base_dir).select("doc_id", "text"), pieces)
+    return decode_documents(encoded, pieces).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
+                                                    (F.col("decoded") == F.col("text")).alias("restored"))

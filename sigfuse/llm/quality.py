@@ -147,3 +147,12 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
         return pd.Series(model.score(np.stack(stats)) if len(stats) else [], dtype=float)
 
     return stats.withColumn("score", score("stats")).drop("stats")
+
+
+def passing(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose text scores at least ``least``, scored in place."""
+    @F.pandas_udf("boolean")
+    def passes(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.score(np.array([statistics(t) for t in texts])) >= least if len(texts) else [], dtype=bool)
+
+    return docs.filter(passes(F.col(text_col).cast("string")))
