@@ -13,7 +13,7 @@ from sigfuse.llm.mixture import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicates
 from sigfuse.llm.quality import QualityModel, document_statistics, fit_quality, score_quality
 from sigfuse.llm.secret_scan import scan_secrets
-from sigfuse.llm.sentence_pieces import decode_documents, encode_documents, load_pieces
+from sigfuse.llm.sentence_pieces import encode_documents, load_pieces
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
 from sigfuse.llm.vantage_trees import nearest_vectors
 from sigfuse.session import new_work_dir, read_table, write_and_read
@@ -95,6 +95,5 @@ def piece_model(folder: str | None = None) -> str:
 def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores its text (null for a null text)."""
     pieces = load_pieces(piece_model())
-    encoded = encode_documents(documents(spark, base_dir).select("doc_id", "text"), pieces)
-    return decode_documents(encoded, pieces).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                                                    (F.col("decoded") == F.col("text")).alias("restored"))
+    encoded = encode_documents(documents(spark, base_dir).select("doc_id", "text"), pieces, restored_col="restored")
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "restored")

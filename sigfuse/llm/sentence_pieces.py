@@ -23,6 +23,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sigfuse.operators._shipping import ship_by_value
 
@@ -32,7 +33,7 @@ BLANK = "▁"
 #: A word: blanks and what follows them up to the next blank.
 WORDS = re.compile(" *[^ ]+| +")
 #: Longest word and number of words that the common-word table takes.
-TABLE_CHARS, TABLE_WORDS = 24, 50_000
+TABLE_CHARS, TABLE_WORDS = 24, 150_000
 
 
 @dataclass
@@ -48,28 +49,36 @@ class Pieces:
     def longest(self) -> int:
         return max(map(len, self.scores), default=0)
 
-    def encode_word(self, word: str) -> tuple[int, ...]:
+    def beginnings(self) -> dict[str, float]:
+        """Every beginning of a piece, with its score if it is a piece itself and minus infinity if not."""
+        found = {p[:i]: -np.inf for p in self.scores for i in range(1, len(p))}
+        return found | self.scores
+
+    def encode_word(self, word: str, beginnings: dict[str, float] | None = None) -> tuple[int, ...]:
         """Ids of the word's best path.  A character outside every piece becomes its UTF-8 bytes."""
-        worst, longest = min(self.scores.values(), default=0.0) - 10, self.longest
-        return self._path(word, worst, longest)
-
-    def _path(self, word: str, worst: float, longest: int) -> tuple[int, ...]:
-        scores, n = self.scores, len(word)
-        best, start_of = [0.0] * (n + 1), [0] * (n + 1)
-        for end in range(1, n + 1):
-            top, at = best[end - 1] + worst, end - 1
-            for start in range(max(0, end - longest), end):
-                score = scores.get(word[start:end])
-                if score is not None and best[start] + score > top:
-                    top, at = best[start] + score, start
-            best[end], start_of[end] = top, at
+        known = self.beginnings() if beginnings is None else beginnings
+        n, never = len(word), -np.inf
+        best, origin = [0.0] + [never] * n, [0] * (n + 1)
+        for start in range(n):
+            so_far, end = best[start], start + 1
+            score = known.get(word[start:end])
+            if score is None or score == never:
+                # No other path enters the character, so any score will do.
+                if so_far > best[end]:
+                    best[end], origin[end] = so_far, start
+            while score is not None:
+                if so_far + score > best[end]:
+                    best[end], origin[end] = so_far + score, start
+                end += 1
+                if end > n:
+                    break
+                score = known.get(word[start:end])
         out: list[int] = []
-        end = n
-        while end:
-            part = word[start_of[end]:end]
+        while n:
+            part = word[origin[n]:n]
             # In reverse, as the whole path is.
             out += [self.ids[part]] if part in self.ids else [self.byte_ids[b] for b in reversed(part.encode())]
-            end = start_of[end]
+            n = origin[n]
         return tuple(reversed(out))
 
     def decode(self, ids) -> str:
@@ -119,36 +128,46 @@ def common_words(docs: DataFrame, pieces: Pieces, text_col: str = "text", words:
             best -> best[length(word)].ids)""").alias("ids")).filter("ids IS NOT NULL")
 
 
-def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str = "piece_ids") -> DataFrame:
+def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text", ids_col: str = "piece_ids",
+                     restored_col: str | None = None) -> DataFrame:
     """``docs`` with ``ids_col``, the piece ids of every whole text.
 
     A null text has null ids, an empty one none.  Every other text, whatever
-    its characters, is restored exactly by ``decode_documents``.
+    its characters, is restored exactly by ``decode_documents``;
+    ``restored_col`` names a column that says so for each row (null for null).
     """
     known = {r.word: tuple(r.ids) for r in common_words(docs, pieces, text_col).collect()}  # TABLE_WORDS rows at most
     shared = docs.sparkSession.sparkContext.broadcast((pieces, known))
+    at = docs.columns.index(text_col)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, common = shared.value
-        rare: dict[str, tuple[int, ...]] = {}
-        worst, longest = min(pieces.scores.values(), default=0.0) - 10, pieces.longest
+        beginnings, rare = pieces.beginnings(), {}
 
         def ids(word: str) -> tuple[int, ...]:
             found = common.get(word) or rare.get(word)
             if found is None:
-                if len(rare) > 300_000:
+                if len(rare) > 100_000:
                     rare.clear()
-                found = pieces._path(word, worst, longest)
+                found = pieces.encode_word(word, beginnings)
                 if len(word) < 100:
                     rare[word] = found
             return found
 
-        for texts in batches:
-            yield texts.map(lambda t: None if t is None else np.fromiter(
-                chain.from_iterable(map(ids, WORDS.findall(" " + t) if t else ())), np.int32))
-
-    return docs.withColumn(ids_col, encode(F.col(text_col).cast("string")))
+        # Few rows at a time: the ids of a batch take more room than its texts.
+        for b in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+            texts = b.column(at).to_pylist()
+            found = [None if t is None else np.fromiter(chain.from_iterable(map(ids, WORDS.findall(" " + t) if t else ())), np.int32) for t in texts]
+            more = [pa.array(found, pa.list_(pa.int32()))]
+            if restored_col:
+                more.append(pa.array([None if t is None else pieces.decode(x.tolist()) == t for t, x in zip(texts, found)], pa.bool_()))
+            yield pa.RecordBatch.from_arrays([*b.columns, *more], names=names)
+
+    schema = T.StructType([*docs.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))])
+    if restored_col:
+        schema = schema.add(restored_col, T.BooleanType())
+    names = schema.names
+    return docs.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, pieces: Pieces, ids_col: str = "piece_ids", text_col: str = "decoded") -> DataFrame:

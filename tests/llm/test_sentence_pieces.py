@@ -41,4 +41,5 @@ def test_round_trip_with_a_public_vocabulary(spark):
     got = decode_documents(encode_documents(docs, p), p).orderBy("doc_id").collect()
     assert [r.decoded for r in got] == TEXTS and got[0].piece_ids is None and got[1].piece_ids == []
     assert len(got[9].piece_ids) == 2
+    assert [r.ok for r in encode_documents(docs, p, restored_col="ok").orderBy("doc_id").collect()] == [None] + [True] * 10
     assert encode_documents(docs.limit(0), p).collect() == []
