@@ -19,7 +19,7 @@ from sigfuse.llm.vantage_trees import nearest_vectors
 from sigfuse.session import new_work_dir, read_table, write_and_read
 
 #: Most labelled documents of each class that train the toxicity tagger.
-TOXICITY_SAMPLE = 3000
+TOXICITY_SAMPLE = 2000
 
 
 def _decided(scored: DataFrame, folds: int, held_out: int, *more: str) -> DataFrame:

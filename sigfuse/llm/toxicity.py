@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,8 +38,10 @@ def forms(word: str) -> list[str]:
     return [word, "^" + word[:4], "^" + word[:5], word[-4:] + "$"]
 
 
-def _slots(word: str) -> list[int]:
-    return [zlib.crc32(f.encode("utf-8", "surrogatepass")) % SLOTS for f in forms(word)]
+def codes(words: list[str]) -> np.ndarray:
+    """Hashes of each word's forms, a row for each word."""
+    flat = (zlib.crc32(f.encode("utf-8", "surrogatepass")) for w in words for f in forms(w))
+    return np.fromiter(flat, np.uint32, 4 * len(words)).reshape(-1, 4)
 
 
 def marginals(lean: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +79,8 @@ class ToxicityModel:
     bias: float = 0.0
 
     def leans(self, words: list[str], known: dict[str, float]) -> np.ndarray:
-        for w in set(words).difference(known):
-            known[w] = float(self.weights[_slots(w)].sum())
+        new = list(set(words).difference(known))
+        known.update(zip(new, self.weights[codes(new) % SLOTS].sum(1).tolist()))
         return np.fromiter(map(known.__getitem__, words), float, len(words))
 
     def tag(self, texts: list[str], known: dict[str, float]) -> list[np.ndarray]:
@@ -92,7 +93,7 @@ class ToxicityModel:
             lean[at:at + len(w)] = self.leans(w, known)
             at += k * SEGMENT
         toxic = np.concatenate([np.zeros(0), *(marginals(part, self.moves)[0].ravel()
-                                for part in np.array_split(lean.reshape(-1, SEGMENT), 1 + len(lean) // 2_000_000) if len(part))])
+                                for part in np.array_split(lean.reshape(-1, SEGMENT), 1 + len(lean) // 250_000) if len(part))])
         starts = np.concatenate([[0], np.cumsum(filled)]) * SEGMENT
         return [toxic[a:a + len(w)] for a, w in zip(starts, words)]
 
@@ -101,25 +102,28 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.slope * np.log(p / (1 - p)) + self.bias, -35, 35)))
 
 
-def toxic_forms(texts: list[str], labels: list[int]) -> set[str]:
-    """Forms that stand in significantly more contexts of toxic texts than of clean ones."""
-    contexts: list[set[tuple[int, int]]] = [set(), set()]
-    for text, label in zip(texts, labels):
-        words = ["", *(w.lower() for w in WORDS.findall(text)), ""]
-        around = [hash((a, c)) for a, c in zip(words, words[2:])]
-        contexts[label].update((f, a) for w, a in zip(words[1:], around) for f in forms(w))
-    clean, toxic = (Counter(f for f, _ in c) for c in contexts)
-    sizes = [max(1, len(c)) for c in contexts]
-    least = 2 * np.log(max(2, len(clean | toxic))) + 6
-    found = set()
-    for form, a in toxic.items():
-        b = clean[form]
-        expected = (a + b) * sizes[1] / sum(sizes)
-        # Likelihood ratio of the two shares; the threshold allows for the number of forms tried.
-        ratio = 2 * (a * np.log(a / expected) + (b and b * np.log(b / (a + b - expected))))
-        if a / sizes[1] > 10 * b / sizes[0] and ratio > least:
-            found.add(form)
-    return found
+def toxic_forms(texts: list[np.ndarray], labels: list[int], form: np.ndarray) -> np.ndarray:
+    """Hashes of the forms that stand in significantly more contexts of toxic texts than of clean ones.
+
+    ``texts`` holds word numbers, ``form`` the hashes of each word's forms.
+    """
+    seen = []
+    for label in (0, 1):
+        pairs = [np.zeros(0, np.uint64)]
+        for text in (t for t, y in zip(texts, labels) if y == label and len(t)):
+            padded = np.concatenate([[-1], text, [-1]]).astype(np.int64)
+            around = (padded[:-2] * 1_000_003 + padded[2:]) * 2_654_435_761 & 0xFFFFFFFF
+            pairs.append(np.unique(form[text].astype(np.uint64) << np.uint64(32) | around.astype(np.uint64)[:, None]))
+        seen.append(np.unique(np.concatenate(pairs)) >> np.uint64(32))
+    clean, toxic = (np.unique(x, return_counts=True) for x in seen)
+    sizes = [max(1, len(x)) for x in seen]
+    a, at = toxic[1], np.searchsorted(clean[0], toxic[0])
+    same = np.append(clean[0], 0)[at] == toxic[0]
+    b = np.where(same, np.append(clean[1], 0)[at], 0)
+    expected = (a + b) * sizes[1] / sum(sizes)
+    # Likelihood ratio of the two shares; the threshold allows for the number of forms tried.
+    ratio = 2 * (a * np.log(a / expected) + b * np.log(np.maximum(b, 1) / (a + b - expected)))
+    return toxic[0][(a / sizes[1] > 10 * b / sizes[0]) & (ratio > 2 * np.log(2 + len(a) + len(clean[0])) + 6)]
 
 
 def fit_toxicity(texts: list[str], labels: list[int], prevalence: float | None = None, epochs: int = 6, rate: float = 0.3,
@@ -130,23 +134,27 @@ def fit_toxicity(texts: list[str], labels: list[int], prevalence: float | None =
     has another one.  Without toxic texts every score is near 0.
     """
     model = ToxicityModel(np.zeros(SLOTS), np.array([[4.0, -2.0], [0.0, 0.0]]))
-    bad = toxic_forms(texts, labels)
-    slots, tags = [], []
-    for text, label in zip(texts, labels):
-        words = [w.lower() for w in WORDS.findall(text)]
-        for i in range(0, len(words) - SEGMENT + 1, SEGMENT) if len(words) >= SEGMENT else [0] * bool(words):
-            part = (words[i:i + SEGMENT] * SEGMENT)[:SEGMENT]
-            slots.append([_slots(w) for w in part])
-            tags.append([label and not bad.isdisjoint(forms(w)) for w in part])
-    if not bad:
+    number: dict[str, int] = {}
+    numbered = [np.array([number.setdefault(w.lower(), len(number)) for w in WORDS.findall(t)], np.int32) for t in texts]
+    form = codes(list(number))
+    bad = toxic_forms(numbered, labels, form)
+    if not len(bad):
         model.weights[:] = -2.0
         return model
-    slots, tags = np.array(slots), np.array(tags, float)
+    bad_word = np.isin(form, bad).any(1)
+    segments, tags = [], []
+    for words, label in zip(numbered, labels):
+        if len(words):
+            # A short text repeats; the rest of a long one is left out of training only.
+            parts = np.resize(words, max(SEGMENT, len(words) // SEGMENT * SEGMENT)).reshape(-1, SEGMENT)
+            segments.append(parts)
+            tags.append(bad_word[parts] & bool(label))
+    segments, tags = np.concatenate(segments), np.concatenate(tags)
     rng = np.random.default_rng(seed)
     squares, move_squares = np.full(SLOTS, 1e-2), np.full((2, 2), 1.0)
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(slots)), 1 + len(slots) // 512):
-            s, y = slots[rows], tags[rows]
+        for rows in np.array_split(rng.permutation(len(segments)), 1 + len(segments) // 512):
+            s, y = form[segments[rows]] % SLOTS, tags[rows].astype(float)
             toxic, steps = marginals(model.weights[s].sum(2), model.moves)
             slope = np.bincount(s.ravel(), np.repeat((toxic - y).ravel(), s.shape[2]), SLOTS) / len(rows) + decay * model.weights
             squares += slope ** 2
