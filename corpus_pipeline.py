@@ -26,7 +26,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
     Texts are scored where they are read; null and empty ones are scored as well.
     """
-    return passing(docs, trained_quality(document_statistics(docs), read_table(spark, base_dir, "labels")))
+    stats = write_and_read(document_statistics(docs), new_work_dir(spark, "quality") + "/stats")
+    return passing(docs, trained_quality(stats, read_table(spark, base_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sigfuse.llm.common import slices
 from sigfuse.operators._shipping import ship_by_value
 from sigfuse.operators.components import connected_components
 from sigfuse.session import new_work_dir, write_and_read
@@ -48,7 +49,7 @@ _WORDS: dict[bytes, int] = {}
 def _word_hash(word: bytes) -> int:
     h = _WORDS.get(word)
     if h is None:
-        if len(_WORDS) > 500_000:
+        if len(_WORDS) > 200_000:
             _WORDS.clear()
         h = _WORDS[word] = xxhash.xxh3_64_intdigest(word)
     return h
@@ -87,7 +88,7 @@ def _sketches(docs: DataFrame, width: int, retained: int) -> DataFrame:
     schema = "id long, n_shingles long, set_a long, set_b long, sketch array<long>"
 
     def sketch(batches):
-        for b in batches:
+        for b in slices(batches):
             sets = [shingle_hashes(t, width) for t in b.column(1).to_pylist()]
             kept = [s[:retained] for s in sets]
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in kept])]).astype(np.int32)
@@ -181,7 +182,7 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percen
     floors = np.array([overlap_floor(n, percent / 100) for n in range(2 * retained + 1)])
 
     def full_sets(batches):
-        for b in batches:
+        for b in slices(batches):
             found = [shingle_hashes(t, width) for t in b.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([b.column("id"), pa.array(found, pa.list_(pa.int64()))], names=["id", "hashes"])
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigfuse.llm.common import slices
 from sigfuse.operators._shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -87,7 +88,7 @@ def isotonic(x: np.ndarray, ones: np.ndarray, n: np.ndarray) -> np.ndarray:
 def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id_col, stats array<double>) of every whole text."""
     def measure(batches):
-        for b in batches:
+        for b in slices(batches):
             yield pa.RecordBatch.from_arrays([b.column(0), pa.array([statistics(t) for t in b.column(1).to_pylist()], pa.list_(pa.float64()))],
                                              names=[id_col, "stats"])
 
@@ -151,8 +152,11 @@ def score_quality(stats: DataFrame, model: QualityModel) -> DataFrame:
 
 def passing(docs: DataFrame, model: QualityModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
     """The rows of ``docs`` whose text scores at least ``least``, scored in place."""
-    @F.pandas_udf("boolean")
-    def passes(texts: pd.Series) -> pd.Series:
-        return pd.Series(model.score(np.array([statistics(t) for t in texts])) >= least if len(texts) else [], dtype=bool)
+    at = docs.columns.index(text_col)
 
-    return docs.filter(passes(F.col(text_col).cast("string")))
+    def passes(batches):
+        for b in slices(batches):
+            keep = model.score(np.array([statistics(t) for t in b.column(at).to_pylist()])) >= least
+            yield b.filter(pa.array(keep))
+
+    return docs.mapInArrow(passes, docs.schema)

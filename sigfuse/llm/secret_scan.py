@@ -17,11 +17,11 @@ import math
 import re
 from collections import Counter
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sigfuse.llm.common import slices, with_column
 from sigfuse.operators._shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -127,7 +127,7 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows and null ids too; other columns are ignored.
     """
     def scan(batches):
-        for b in batches:
+        for b in slices(batches):
             found = [secret_spans(t or "") for t in b.column(1).to_pylist()]
             counts = [[sum(s[0] == k for s in base) for base, _ in found] for k in KINDS[:3]]
             yield pa.RecordBatch.from_arrays(
@@ -152,8 +152,10 @@ def mask_secrets(docs: DataFrame, text_col: str = "text", mask: str = "[SECRET]"
             at = max(at, end)
         return "".join([*out, text[at:]])
 
-    @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return texts.map(cover)
+    at = docs.columns.index(text_col)
 
-    return docs.withColumn(text_col, masked(F.col(text_col).cast("string")))
+    def masked(batches):
+        for b in slices(batches):
+            yield with_column(b, at, pa.array(map(cover, b.column(at).to_pylist()), pa.string()))
+
+    return docs.mapInArrow(masked, docs.schema)

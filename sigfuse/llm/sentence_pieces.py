@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sigfuse.llm.common import slices
 from sigfuse.operators._shipping import ship_by_value
 
 ship_by_value(__name__)
@@ -155,7 +156,7 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text", id
             return found
 
         # Few rows at a time: the ids of a batch take more room than its texts.
-        for b in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+        for b in slices(batches):
             texts = b.column(at).to_pylist()
             found = [None if t is None else np.fromiter(chain.from_iterable(map(ids, WORDS.findall(" " + t) if t else ())), np.int32) for t in texts]
             more = [pa.array(found, pa.list_(pa.int32()))]
