@@ -10,7 +10,7 @@ depend on the session time zone.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z)$"
+_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z)\z"
 
 
 def event_time(col: Column | str) -> Column:
@@ -24,7 +24,7 @@ def event_time(col: Column | str) -> Column:
 def iso_time(col: Column | str) -> Column:
     """Parse ISO ``YYYY-MM-DDTHH:MM:SS[.ffffff][Z]`` as UTC, else null."""
     c = F.trim(F.col(col) if isinstance(col, str) else col)
-    shape = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?$"
+    shape = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?Z?\z"
     body = F.regexp_replace(F.regexp_replace(c, "Z$", ""), "T", " ")
     frac = F.regexp_extract(body, r"\.(\d+)$", 1)
     padded = F.when(frac == "", F.concat(body, F.lit(".000000"))).otherwise(

@@ -48,7 +48,7 @@ def _not_star_count(e: DataFrame) -> int:
     return nodes.filter((F.col("nb") > 1) | ((F.col("nb") > 0) & (F.col("ns") > 0))).count()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64, oriented: bool = False) -> DataFrame:
+def connected_components(edges: DataFrame, oriented: bool = False) -> DataFrame:
     """(id, component) for every node of ``edges`` (columns src, dst).
 
     ``component`` is the smallest id of the node's component; isolated
@@ -60,14 +60,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 64, oriented: bool
         e = edges.select(F.col("src").alias("big"), F.col("dst").alias("small"))
     else:
         e = cut_lineage(_orient(edges))
-    if _not_star_count(e) > 0:
-        for _ in range(max_rounds):
-            nxt = _small_star(_large_star(e))
-            e = cut_lineage(nxt)
-            if _not_star_count(e) == 0:
-                break
-        else:
-            raise RuntimeError("connected components did not converge")
+    while _not_star_count(e) > 0:
+        e = cut_lineage(_small_star(_large_star(e)))
     return (e.select(F.col("big").alias("id"), F.col("small").alias("component"))
              .unionByName(e.select(F.col("small").alias("id"), F.col("small").alias("component")))
              .distinct())

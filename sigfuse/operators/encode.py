@@ -1,8 +1,8 @@
 """Text -> fixed-length vector, with a pluggable encoder.
 
-Built in: a pure-JVM encoder (lower-case word tokens, the first
-``max_tokens`` kept, hashed term frequencies into ``dim`` buckets, IDF
-fitted on the corpus, L2 normalised).  It has no weights to download and
+Built in: a pure-JVM encoder (all lower-case word tokens,
+hashed term frequencies into ``dim`` buckets, IDF fitted on the corpus,
+L2 normalised).  It has no weights to download and
 runs inside Spark ML.  Plug-in: any factory returning a function from a
 list of texts to a 2-D array; it is built once per Python worker and fed
 Arrow batches of ``batch_size`` texts by ``mapInPandas``.
@@ -22,16 +22,16 @@ from sigfuse.operators._shipping import ship_by_value
 ship_by_value(__name__)
 
 
-def hashed_tfidf(df: DataFrame, dim: int = 32, max_tokens: int = 128, text_col: str = "text",
+def hashed_tfidf(df: DataFrame, dim: int = 32, text_col: str = "text",
                  id_col: str = "id"):
     """Fit the built-in encoder on ``df``; return (vectors DataFrame, fitted pipeline)."""
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import IDF, HashingTF, Normalizer, RegexTokenizer
     from pyspark.ml.functions import vector_to_array
     base = df.select(id_col, F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
-    tok = RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=r"\W+", toLowercase=True)
+    tok = RegexTokenizer(inputCol="_text", outputCol="_tok", pattern=r"(?U)\W+", toLowercase=True)
     pipe = Pipeline(stages=[tok]).fit(base)
-    toks = pipe.transform(base).withColumn("_tok", F.slice("_tok", 1, max_tokens))
+    toks = pipe.transform(base)
     stages = Pipeline(stages=[HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=dim),
                               IDF(inputCol="_tf", outputCol="_idf"),
                               Normalizer(inputCol="_idf", outputCol="_n", p=2.0)]).fit(toks)

@@ -11,7 +11,7 @@ from sigfuse import schemas
 from sigfuse.operators import classify as C
 from sigfuse.operators.metrics import averaged, class_metrics_table, confusion
 from sigfuse.plans._sql import SIGNALS_CTE, UNITS_CTE
-from sigfuse.session import new_work_dir, read_table, write_and_read
+from sigfuse.session import new_work_dir, path_kind, read_table, write_and_read
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
 
@@ -148,7 +148,8 @@ def log_training_run(spark: SparkSession, base_dir: str, log_dir: str | None = N
     p = predictions(spark, base_dir).persist()
     n_train = p.filter(F.col("split") == "train").count()
     log_dir = log_dir or new_work_dir(spark, "runs")
-    read_table(spark, base_dir, "run_log", schemas.RUN_LOG).write.mode("overwrite").parquet(f"{log_dir}/run_log")
+    if path_kind(spark, f"{log_dir}/run_log") is None:
+        read_table(spark, base_dir, "run_log", schemas.RUN_LOG).write.parquet(f"{log_dir}/run_log")
     run = log_run(spark, log_dir, "train_base", {"model_variant": "base", "stage": "train"},
                   {"C": 1.0, "max_iter": 1000, "test_size": 0.2, "random_state": 42, "n_train": n_train},
                   _accuracy_metrics(p))

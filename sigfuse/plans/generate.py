@@ -59,12 +59,16 @@ def incidents_from_signals(signals: DataFrame) -> DataFrame:
                                                 F.min("event_time").alias("start"))
 
 
-def expand_incidents(incidents: DataFrame, seed: int = 42) -> DataFrame:
-    """(incident_group_id, label, start) -> signal rows in the signal schema (without received_at)."""
+def expand_incidents(incidents: DataFrame, seed: int = 42, label_shares: dict[str, float] | None = None) -> DataFrame:
+    """(incident_group_id, label, start) -> signal rows in the signal schema (without received_at).
+
+    Every incident is expanded.  For incidents made up evenly,
+    ``label_shares`` thins each label out to its share of the commonest one.
+    """
     spark = incidents.sparkSession
-    quota = F.lit(0.0)
-    for lab, share in LABEL_SHARES.items():
-        quota = F.when(F.col("label") == lab, F.lit(share / LABEL_SHARES["authentication_failure"])).otherwise(quota)
+    quota = F.lit(1.0)
+    for lab, share in (label_shares or {}).items():
+        quota = F.when(F.col("label") == lab, F.lit(share / max(label_shares.values()))).otherwise(quota)
     kept = incidents.filter(_unit_hash("incident_group_id", seed=seed + 1) < quota)
     u = _unit_hash("incident_group_id", seed=seed)
     n_src = F.when(u < COVERAGE_WEIGHTS[0], 3).when(u < COVERAGE_WEIGHTS[0] + COVERAGE_WEIGHTS[1], 2).otherwise(1)

@@ -58,6 +58,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``folder``, ``file`` or None for a path in whatever store it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.exists(place):
+        return None
+    return "folder" if store.getFileStatus(place).isDirectory() else "file"
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder beneath the shared root for one job's tables."""
     return f"{checkpoint_root(spark)}/sigfuse-{name}-{uuid.uuid4().hex[:12]}"

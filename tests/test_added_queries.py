@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from signal_tables import assert_same, data_dir, duck
 from sigfuse.plans import correlation as C
 from sigfuse.plans import evaluation as EV
 from sigfuse.plans import feedback as FB

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, data_dir, duck
+from signal_tables import assert_same, data_dir, duck
 from sigfuse.plans import classifier as K
 from sigfuse.plans import evaluation as EV
 

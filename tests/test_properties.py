@@ -7,7 +7,7 @@ import hashlib
 import numpy as np
 import pytest
 
-from conftest import data_dir
+from signal_tables import data_dir
 from sigfuse.plans import classifier as K
 from sigfuse.plans import correlation as C
 from sigfuse.plans import density as D

@@ -1,6 +1,6 @@
 """Sources and sinks: CSV export of signals and the JSON-lines feedback log round-trip exactly."""
 
-from conftest import data_dir
+from signal_tables import data_dir
 from sigfuse import schemas
 from sigfuse.sources import feedback as FB
 from sigfuse.sources import signals as S

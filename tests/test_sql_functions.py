@@ -2,7 +2,7 @@
 
 import math
 
-from conftest import data_dir
+from signal_tables import data_dir
 from sigfuse.functions.vectors import register_sql_functions
 from sigfuse.plans import correlation as C
 

@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck
+from signal_tables import assert_same, data_dir, duck
 from sigfuse.streaming import correlate as SC
 from sigfuse.streaming import ingest as SI
 from sigfuse.streaming import volume as SV
