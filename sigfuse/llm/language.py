@@ -36,11 +36,14 @@ def language_samples(texts: DataFrame, text_col: str = "text", lang_col: str = "
     language (about 100 kB).  Rows without text or language are skipped.
     """
     rows = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = rows.groupBy("lang").count()
-    draw = rows.withColumn("order", F.xxhash64("text"))
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row for each language
+    if not counts:
+        return {}
+    number = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
+    draw = rows.withColumn("order", F.xxhash64("text")).withColumn("count", number)
     chance = (F.col("order").cast("double") / F.lit(2.0 ** 64) + 0.5) * F.col("count")
-    # The first filter leaves about twice the wanted rows, however large a language is.
-    few = (draw.join(counts, "lang").filter(chance <= 2 * slices + 20)
+    # The filter leaves about twice the wanted rows, however large a language is, before any row moves.
+    few = (draw.filter(chance <= 2 * slices + 20)
            .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
            .filter(F.col("place") <= slices))
     start = 1 + F.pmod("order", F.greatest(F.lit(1), F.length("text") - SLICE_CHARS))
