@@ -3,39 +3,24 @@
 Two signals are linked when their cosine is at least ``threshold`` and their
 whole-second event times differ by at most ``window`` seconds.
 
-Strategy.  Time is cut into buckets of ``window`` seconds, so a linked pair
-lies in one bucket or in two adjacent ones.  Each bucket is split into
-blocks of at most ``block_rows`` rows (per-bucket counts come from a tiny
-aggregate), and work is keyed by (bucket, left block, partner block):
-
-* home block x of bucket b against home block y >= x of the same bucket,
-* home block x of bucket b against every block of bucket b + 1 (guests).
-
-Each unordered pair is examined in exactly one group, a hot bucket spreads
-over many groups, and no group holds more than two blocks, so task memory is
-bounded whatever the skew.  When both a bucket and its successor fit in one
-block the two groups merge, and a row is shipped only twice (home, guest).
-
-Inside a group the kernel is one dense matrix product of unit vectors
-(Arrow batches into NumPy); only linked pairs leave the Python worker.  The
-pure-JVM form (``method="join"``) is a bucketed equi-join with the dot
-product spelled out over flat columns; it gives the same pairs and serves as
-a cross-check.
+Time is cut into buckets of ``window`` seconds, so the partners of a signal
+lie in its own bucket or in one beside it.  Each signal stays at home in its
+bucket and visits both neighbours; hosts and guests of a bucket meet in an
+equi-join.  Where a bucket has many of them, both sides are dealt over blocks
+of about ``block_rows`` rows and every block of hosts meets every block of
+guests, so a burst of signals spreads over many join keys.  Each pair meets
+exactly once, and its cosine is always summed in the same order, so a pair's
+result does not depend on how many other signals there are.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sigfuse.functions.vectors import flat_columns
-from sigfuse.operators._shipping import ship_by_value
 
-ship_by_value(__name__)
-
-EDGE_SCHEMA = "id_a long, id_b long, cosine double, gap_seconds long"
+BLOCK_ROWS = 4096
 
 
 def _dim_of(points: DataFrame, vec_col: str) -> int:
@@ -43,164 +28,46 @@ def _dim_of(points: DataFrame, vec_col: str) -> int:
     return int(first[0]["n"]) if first else 0
 
 
-def bucket_blocks(points: DataFrame, window: int, block_rows: int,
-                  time_col: str = "t") -> DataFrame:
-    """Per time bucket: row count, block count k and the neighbours' k."""
-    counts = (points.groupBy(F.floor(F.col(time_col) / F.lit(window)).cast("long").alias("bucket"))
-              .agg(F.count("*").alias("n"))
-              .withColumn("k", F.ceil(F.col("n") / F.lit(block_rows)).cast("int")))
-    nxt = counts.select((F.col("bucket") - 1).alias("bucket"), F.col("k").alias("k_next"))
-    prv = counts.select((F.col("bucket") + 1).alias("bucket"), F.col("k").alias("k_prev"))
-    return (counts.join(nxt, "bucket", "left").join(prv, "bucket", "left")
-            .select("bucket", "n", "k", F.coalesce("k_next", F.lit(0)).alias("k_next"),
-                    F.coalesce("k_prev", F.lit(0)).alias("k_prev")))
-
-
-def _task_rows(points: DataFrame, window: int, block_rows: int, time_col: str) -> DataFrame:
-    """Replicate each point into the (bucket, x, y) groups it takes part in."""
-    blocks = bucket_blocks(points, window, block_rows, time_col)
-    p = (points.withColumn("bucket", F.floor(F.col(time_col) / F.lit(window)).cast("long"))
-               .join(blocks, "bucket"))
-    k, kn, kp = F.col("k"), F.col("k_next"), F.col("k_prev")
-    x = F.pmod(F.xxhash64("id"), k).cast("int")
-    p = p.withColumn("blk", x)
-    x = F.col("blk")
-    merged_here = (k == 1) & (kn == 1)
-    merged_prev = (kp == 1) & (k == 1)
-    empty = F.array().cast("array<struct<gb:bigint,gx:int,gy:int,role:int>>")
-
-    def grp(gb, gx, gy, role):
-        return F.struct(gb.cast("long").alias("gb"), gx.cast("int").alias("gx"),
-                        gy.cast("int").alias("gy"), F.lit(role).alias("role"))
-
-    left = F.array_distinct(F.transform(
-        F.sequence(x, k + kn - 1),
-        lambda y: grp(F.col("bucket"), x, F.when(merged_here, F.lit(0)).otherwise(y), 0)))
-    right_home = F.when(x > 0, F.transform(
-        F.sequence(F.lit(0), x - 1), lambda xp: grp(F.col("bucket"), xp, x, 1))).otherwise(empty)
-    right_guest = F.when(kp > 0, F.transform(
-        F.sequence(F.lit(0), kp - 1),
-        lambda xp: grp(F.col("bucket") - 1, xp, F.when(merged_prev, F.lit(0)).otherwise(kp + x), 1))
-    ).otherwise(empty)
-    return (p.withColumn("g", F.explode(F.concat(left, right_home, right_guest)))
-             .select("g.gb", "g.gx", "g.gy", "g.role", *[c for c in points.columns]))
-
-
-def _group_bounds(pdf: pd.DataFrame, keys: list[str]):
-    """Sort a packed batch by its group keys; yield (start, end) of each group."""
-    pdf = pdf.sort_values(keys, kind="stable").reset_index(drop=True)
-    if len(pdf) == 0:
-        return pdf, []
-    k = pdf[keys].to_numpy(np.int64)
-    change = np.r_[True, (k[1:] != k[:-1]).any(axis=1)]
-    starts = np.flatnonzero(change)
-    ends = np.r_[starts[1:], len(pdf)]
-    return pdf, list(zip(starts, ends))
-
-
-def _empty_edges() -> pd.DataFrame:
-    return pd.DataFrame({"id_a": pd.Series([], dtype="int64"), "id_b": pd.Series([], dtype="int64"),
-                         "cosine": pd.Series([], dtype="float64"),
-                         "gap_seconds": pd.Series([], dtype="int64")})
-
-
-def _edge_kernel(threshold: float, window: int, dim: int):
-    vcols = [f"u{i}" for i in range(dim)]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf, bounds = _group_bounds(pdf, ["gb", "gx", "gy"])
-        if not bounds:
-            return _empty_edges()
-        role_all = pdf["role"].to_numpy()
-        ids_all = pdf["id"].to_numpy(np.int64)
-        ts_all = pdf["t"].to_numpy(np.int64)
-        mat_all = pdf[vcols].to_numpy(np.float64)
-        diag_all = (pdf["gx"].to_numpy() == pdf["gy"].to_numpy())
-        out_i, out_j, out_c = [], [], []
-        for s, e in bounds:
-            role = role_all[s:e]
-            ia = s + np.flatnonzero(role == 0)
-            ib = s + np.flatnonzero(role != 0)
-            if diag_all[s] and len(ia) > 1:
-                ua = mat_all[ia]
-                sims = ua @ ua.T
-                ok = (sims >= threshold) & (np.abs(ts_all[ia][:, None] - ts_all[ia][None, :]) <= window)
-                r, c = np.nonzero(np.triu(ok, 1))
-                if len(r):
-                    out_i.append(ia[r]); out_j.append(ia[c]); out_c.append(sims[r, c])
-            if len(ia) and len(ib):
-                sims = mat_all[ia] @ mat_all[ib].T
-                ok = (sims >= threshold) & (np.abs(ts_all[ia][:, None] - ts_all[ib][None, :]) <= window)
-                r, c = np.nonzero(ok)
-                if len(r):
-                    out_i.append(ia[r]); out_j.append(ib[c]); out_c.append(sims[r, c])
-        if not out_i:
-            return _empty_edges()
-        i = np.concatenate(out_i); j = np.concatenate(out_j)
-        return pd.DataFrame({"id_a": np.minimum(ids_all[i], ids_all[j]),
-                             "id_b": np.maximum(ids_all[i], ids_all[j]),
-                             "cosine": np.concatenate(out_c),
-                             "gap_seconds": np.abs(ts_all[i] - ts_all[j])})
-
-    return run
-
-
-def pack_count(spark, rows: int, pack_rows: int) -> int:
-    """Number of packs so that each Python call sees about ``pack_rows`` rows."""
-    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(base, -(-rows // pack_rows))
-
-
-def similarity_edges(points: DataFrame, threshold: float = 0.8, window: int = 3600,
-                     method: str = "auto", block_rows: int = 2048, dim: int | None = None,
-                     vec_col: str = "unit", time_col: str = "t", pack_rows: int = 200_000,
-                     auto_join_rows: int = 4096) -> DataFrame:
+def window_pairs(points: DataFrame, window: int = 3600, block_rows: int = BLOCK_ROWS, new_col: str | None = None) -> DataFrame:
+    """All pairs id_a < id_b whose times ``t`` differ by at most ``window`` seconds.
+
+    Every column of ``points`` comes twice, as ``<name>_a`` and ``<name>_b``.
+    With ``new_col``, a boolean column, only pairs with a true one are formed.
+    ``points`` is read several times: pass a written table where it is costly.
+    """
+    home = F.floor(F.col("t") / F.lit(window)).cast("long")
+    visits = F.explode(F.array(home - 1, home, home + 1))
+    crowded = (points.select(home.alias("home"), visits.alias("bucket")).groupBy("bucket")
+               .agg(F.count("*").alias("guests"), F.count_if(F.col("home") == F.col("bucket")).alias("hosts"))
+               .filter((F.col("guests") > block_rows) & (F.col("hosts") > 0))
+               .select("bucket", F.ceil(F.col("hosts") / block_rows).alias("host_blocks"),
+                       F.ceil(F.col("guests") / block_rows).alias("guest_blocks")))
+
+    def dealt(bucket, own: str, other: str, suffix: str) -> DataFrame:
+        # Crowded buckets are few: at most one for each window of the time span.
+        rows = points.withColumn("bucket", bucket).join(F.broadcast(crowded), "bucket", "left")
+        block = F.pmod(F.xxhash64("id"), F.coalesce(own, F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1))
+        return rows.select("bucket", block.alias(own), every.alias(other), *[F.col(c).alias(f"{c}_{suffix}") for c in points.columns])
+
+    near = (F.col("id_a") < F.col("id_b")) & (F.abs(F.col("t_a") - F.col("t_b")) <= window)
+    if new_col:
+        near = near & (F.col(f"{new_col}_a") | F.col(f"{new_col}_b"))
+    hosts, guests = dealt(home, "host_blocks", "guest_blocks", "a"), dealt(visits, "guest_blocks", "host_blocks", "b")
+    return hosts.join(guests, ["bucket", "host_blocks", "guest_blocks"]).filter(near).drop("bucket", "host_blocks", "guest_blocks")
+
+
+def similarity_edges(points: DataFrame, threshold: float = 0.8, window: int = 3600, dim: int | None = None,
+                     vec_col: str = "unit", block_rows: int = BLOCK_ROWS, new_col: str | None = None) -> DataFrame:
     """Linked pairs (id_a < id_b, cosine, gap_seconds) among ``points``.
 
     ``points`` has ``id`` (unique), ``t`` (whole epoch seconds) and a unit
-    vector column.  Both bounds are inclusive.
+    vector column.  Both bounds are inclusive.  With ``new_col``, only links
+    with at least one end where that column is true.
     """
     dim = dim or _dim_of(points, vec_col)
-    if method == "auto":
-        # Sparse time buckets: the JVM join (codegen'd dot product) is cheapest.
-        # Dense or skewed buckets: the blocked matrix kernel bounds task memory.
-        widest = (points.groupBy(F.floor(F.col(time_col) / F.lit(window)))
-                  .count().agg(F.max("count")).first()[0] or 0)
-        method = "join" if widest <= auto_join_rows else "block"
-    if method == "join":
-        return _edges_by_join(points, threshold, window, dim, vec_col, time_col)
-    flat = points.select("id", F.col(time_col).alias("t"), *flat_columns(vec_col, dim, "u"))
-    tasks = _task_rows(flat, window, block_rows, "t")
-    # Many block groups share one Python call: a pack is keyed by a hash of
-    # the group, and sized from the replicated row count (a tiny aggregate).
-    blocks = bucket_blocks(flat, window, block_rows, "t")
-    total = blocks.agg(F.sum(F.col("n") * (F.col("k") + F.col("k_next") + F.col("k_prev")))).first()[0] or 0
-    packs = pack_count(points.sparkSession, int(total), pack_rows)
-    tasks = tasks.withColumn("pack", F.pmod(F.xxhash64("gb", "gx", "gy"), F.lit(packs)))
-    return tasks.groupBy("pack").applyInPandas(_edge_kernel(threshold, window, dim), EDGE_SCHEMA)
-
-
-def _edges_by_join(points, threshold, window, dim, vec_col, time_col):
-    b = F.floor(F.col(time_col) / F.lit(window)).cast("long")
-    left = points.select(F.col("id").alias("id_a"), F.col(time_col).alias("t_a"), b.alias("bucket"),
-                         *flat_columns(vec_col, dim, "a"))
-    right = points.select(F.col("id").alias("id_b"), F.col(time_col).alias("t_b"),
-                          F.explode(F.array(b - 1, b, b + 1)).alias("bucket"),
-                          *flat_columns(vec_col, dim, "b"))
-    joined = left.join(right, (left.bucket == right.bucket) & (F.col("id_a") < F.col("id_b"))
-                       & (F.abs(F.col("t_a") - F.col("t_b")) <= window))
-    dot = sum((F.col(f"a{i}") * F.col(f"b{i}") for i in range(1, dim)), F.col("a0") * F.col("b0"))
-    return (joined.select("id_a", "id_b", dot.alias("cosine"),
-                          F.abs(F.col("t_a") - F.col("t_b")).alias("gap_seconds"))
-                  .filter(F.col("cosine") >= threshold))
-
-
-def window_pairs(points: DataFrame, window: int = 3600, time_col: str = "t") -> DataFrame:
-    """All pairs id_a < id_b whose times differ by at most ``window`` (bucketed equi-join)."""
-    b = F.floor(F.col(time_col) / F.lit(window)).cast("long")
-    left = points.select(F.col("id").alias("id_a"), F.col(time_col).alias("t_a"), b.alias("bucket"))
-    right = points.select(F.col("id").alias("id_b"), F.col(time_col).alias("t_b"),
-                          F.explode(F.array(b - 1, b, b + 1)).alias("bucket"))
-    return (left.join(right, (left.bucket == right.bucket) & (F.col("id_a") < F.col("id_b"))
-                      & (F.abs(F.col("t_a") - F.col("t_b")) <= window))
-                .select("id_a", "id_b", F.col("t_a"), F.col("t_b")))
+    flat = points.select("id", "t", *([new_col] if new_col else []), *flat_columns(vec_col, dim, "u"))
+    dot = sum((F.col(f"u{i}_a") * F.col(f"u{i}_b") for i in range(dim)), F.lit(0.0))
+    return (window_pairs(flat, window, block_rows, new_col)
+            .select("id_a", "id_b", dot.alias("cosine"), F.abs(F.col("t_a") - F.col("t_b")).alias("gap_seconds"))
+            .filter(F.col("cosine") >= threshold))

@@ -180,6 +180,35 @@ def train_classifier(spark: SparkSession, base_dir: str, C_: float = 1.0, max_it
     return table
 
 
+def classifier_staleness(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weekly accuracy of the stored classifier on arriving signals, and whether the week calls for retraining.
+
+    Weeks start on Monday, 00:00 UTC.  The baseline is the test accuracy that
+    a run of the base variant logged last; a week below it calls for
+    retraining.  Every decision goes to the table ``decisions`` in ``out_dir``.
+    """
+    sig = (S.distinct_signals(S.read_signals(spark, base_dir)).filter(F.col("label") != "none")
+           .select("id", "label", "received_at"))
+    vec = V.usable_vectors(V.read_vectors(spark, base_dir), "base").select("id", "embedding")
+    decided = C.predict(sig.join(vec, "id"), read_weights(spark, base_dir), "base")
+    decisions = write_and_read(decided.select("id", "received_at", "label", F.col("pred_label").alias("predicted"), "confidence"),
+                               f"{out_dir or new_work_dir(spark, 'decisions')}/decisions")
+
+    log = read_table(spark, base_dir, "run_log", schemas.RUN_LOG)
+    base_runs = log.filter("kind = 'tag' AND key = 'model_variant' AND value = 'base'").select("run_id")
+    value = F.col("value").try_cast("double")
+    logged = (log.filter("kind = 'metric' AND key = 'test_accuracy'").join(base_runs, "run_id", "left_semi")
+              .select("logged_at", value.alias("v")).filter(~F.isnan("v") & (F.abs("v") < float("inf"))))
+    baseline = F.lit(logged.agg(F.max_by("v", F.struct("logged_at", "v"))).first()[0]).cast("double")
+
+    week, monday = 7 * 86400, 4 * 86400  # the epoch's first Monday is its fifth day
+    start = F.floor((F.unix_seconds("received_at") - monday) / week) * week + monday
+    return (decisions.groupBy(F.timestamp_seconds(start).alias("week_start"))
+            .agg(F.count("*").alias("signals"), F.avg((F.col("predicted") == F.col("label")).cast("int")).alias("accuracy"),
+                 F.avg("confidence").alias("mean_confidence"))
+            .withColumn("baseline", baseline).withColumn("retrain", F.col("accuracy") < F.col("baseline")))
+
+
 def compare_runs(spark: SparkSession, base_dir: str, run_a: str | None = None,
                  run_b: str | None = None) -> DataFrame:
     """Two runs side by side: last value per (kind, key), and the metric delta."""
@@ -318,3 +347,15 @@ SELECT kind, key, value_a, value_b,
        CASE WHEN kind = 'metric' AND isfinite(try_cast(value_a AS DOUBLE)) AND isfinite(try_cast(value_b AS DOUBLE))
             THEN try_cast(value_b AS DOUBLE) - try_cast(value_a AS DOUBLE) END AS delta
 FROM wide"""
+
+CLASSIFIER_STALENESS_SQL = "WITH c AS (" + CLASSIFY_SIGNALS_SQL + r"""),
+s AS (SELECT DISTINCT ON (id) id, label, received_at::TIMESTAMP AS at FROM signals ORDER BY id),
+logged AS (
+  SELECT try_cast(value AS DOUBLE) AS v, logged_at FROM run_log WHERE kind = 'metric' AND key = 'test_accuracy'
+  AND run_id IN (SELECT run_id FROM run_log WHERE kind = 'tag' AND key = 'model_variant' AND value = 'base')
+),
+b AS (SELECT (SELECT v FROM logged WHERE isfinite(v) ORDER BY logged_at DESC, v DESC LIMIT 1) AS baseline)
+SELECT date_trunc('week', s.at)::TIMESTAMP AS week_start, count(*) AS signals, avg((c.label = s.label)::INT) AS accuracy,
+       avg(c.confidence) AS mean_confidence, any_value(b.baseline) AS baseline,
+       avg((c.label = s.label)::INT) < any_value(b.baseline) AS retrain
+FROM s JOIN c USING (id) CROSS JOIN b WHERE s.label <> 'none' GROUP BY 1"""

@@ -45,13 +45,12 @@ class Clustering:
 
 
 def cluster_signals(points: DataFrame, threshold: float = THRESHOLD, window: int = WINDOW,
-                    method: str = "auto", out_dir: str | None = None) -> Clustering:
+                    out_dir: str | None = None) -> Clustering:
     """Edges and component membership of ``points``, written as tables under ``out_dir``."""
     spark = points.sparkSession
     out_dir = out_dir or new_work_dir(spark, "clustering")
     points = write_and_read(points, f"{out_dir}/points")
-    edges = write_and_read(_edges(points, threshold, window, method=method, dim=schemas.VECTOR_DIM),
-                           f"{out_dir}/edges")
+    edges = write_and_read(_edges(points, threshold, window, dim=schemas.VECTOR_DIM), f"{out_dir}/edges")
     comp = connected_components(edges.select(F.col("id_b").alias("src"), F.col("id_a").alias("dst")),
                                 oriented=True)
     membership = write_and_read(comp.select("id", F.col("component").alias("cluster_key")),
@@ -135,28 +134,39 @@ def cluster_confidence(c: Clustering, m: DataFrame, sizes: DataFrame) -> DataFra
     return linked.unionByName(max_pair_cosine(larger, schemas.VECTOR_DIM))
 
 
-def build_reports(c: Clustering) -> DataFrame:
+def fuse_clusters(c: Clustering) -> DataFrame:
     """Fused report per cluster: majority type, priority with escalation, sources, size, members, confidence."""
     m = members(c).persist(StorageLevel.MEMORY_AND_DISK)
     core = report_core(m)
     rep = (core.join(majority_type(m), "cluster_key")
            .join(ordered_sources(m), "cluster_key", "left")
-           .join(cluster_confidence(c, m, core.select("cluster_key", "signal_count")), "cluster_key")
-           .join(_numbered(c), "cluster_key"))
+           .join(cluster_confidence(c, m, core.select("cluster_key", "signal_count")), "cluster_key"))
     return rep.select(
-        "cluster_key", "cluster_id", "type", "priority",
-        F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
-        F.col("signal_count").cast("long"), F.round("confidence", 4).alias("confidence"),
-        "incident_ids")
+        "cluster_key", "type", "priority", F.coalesce("sources", F.array().cast("array<string>")).alias("sources"),
+        F.col("signal_count").cast("long"), F.round("confidence", 4).alias("confidence"), "incident_ids")
+
+
+def number_reports(reports: DataFrame, ids: DataFrame) -> DataFrame:
+    """Reports with their cluster numbers, in the column order of the reports table."""
+    return reports.join(ids, "cluster_key").select("cluster_key", "cluster_id", "type", "priority", "sources", "signal_count",
+                                                   "confidence", "incident_ids")
+
+
+def build_reports(c: Clustering) -> DataFrame:
+    """The fused report of every cluster with its number."""
+    return number_reports(fuse_clusters(c), _numbered(c))
 
 
 # ---------------------------------------------------------------- queries
 
-def similarity_edges(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
-                     window: int = WINDOW, method: str = "auto") -> DataFrame:
+def written_points(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """Correlatable signals (id, t, unit and the named columns) as a written table, for jobs that read them several times."""
+    return write_and_read(correlatable_signals(spark, base_dir).select("id", "t", "unit", *columns), new_work_dir(spark, "points"))
+
+
+def similarity_edges(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD, window: int = WINDOW) -> DataFrame:
     """Every linked pair (id_a < id_b) with its cosine and whole-second gap."""
-    pts = correlatable_signals(spark, base_dir)
-    return _edges(pts, threshold, window, method=method, dim=schemas.VECTOR_DIM)
+    return _edges(written_points(spark, base_dir), threshold, window, dim=schemas.VECTOR_DIM)
 
 
 def temporal_clusters(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,

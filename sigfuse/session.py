@@ -99,8 +99,3 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def scalars(df: DataFrame):
-    """The single row of a global aggregate (a bounded result) on the driver."""
-    return df.first()

@@ -3,6 +3,7 @@
 import pytest
 
 from signal_tables import assert_same, data_dir, duck
+from sigfuse.operators.simjoin import similarity_edges as linked_pairs
 from sigfuse.plans import correlation as C
 
 SCALES = ["sf0.001", "odd"]
@@ -11,9 +12,11 @@ SCALES = ["sf0.001", "odd"]
 @pytest.mark.parametrize("scale", SCALES)
 def test_edges_match_sql(spark, scale):
     base = data_dir(scale)
-    for method in ("join", "block"):
-        df = C.similarity_edges(spark, base, method=method)
-        assert_same(df, duck(base), C.SIMILARITY_EDGES_SQL, ["id_a", "id_b", "cosine", "gap_seconds"])
+    columns = ["id_a", "id_b", "cosine", "gap_seconds"]
+    assert_same(C.similarity_edges(spark, base), duck(base), C.SIMILARITY_EDGES_SQL, columns)
+    # The same links when every hour is crowded and dealt over many blocks.
+    split = linked_pairs(C.written_points(spark, base), block_rows=3)
+    assert_same(split, duck(base), C.SIMILARITY_EDGES_SQL, columns)
 
 
 @pytest.mark.parametrize("scale", SCALES)
