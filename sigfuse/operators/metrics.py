@@ -19,29 +19,27 @@ def _safe_div(a, b):
     return F.when(b != 0, a / b).otherwise(F.lit(0.0))
 
 
-def confusion(pairs: DataFrame, extra_labels: DataFrame | None = None) -> DataFrame:
-    """(actual, predicted, n) for every class pair, zeros included.
+def confusion(counts: DataFrame, extra_labels: DataFrame | None = None) -> DataFrame:
+    """(actual, predicted, n) for every class pair of ``counts``, which has the same columns, zeros included.
 
     Classes: the actual labels plus ``extra_labels``.  The class grid is built
     by exploding the (small) class list twice, not by joining tables.
     """
-    classes = pairs.select(F.col("actual").alias("c"))
+    classes = counts.select(F.col("actual").alias("c"))
     if extra_labels is not None:
         classes = classes.unionByName(extra_labels.select(F.col("label").alias("c")))
     grid = (classes.distinct().agg(F.collect_list("c").alias("cs"))
             .select(F.explode("cs").alias("actual"), "cs")
             .select("actual", F.explode("cs").alias("predicted")))
-    counts = pairs.groupBy("actual", "predicted").agg(F.count("*").alias("n"))
     return grid.join(counts, ["actual", "predicted"], "left").select(
         "actual", "predicted", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
-def class_metrics_table(pairs: DataFrame) -> DataFrame:
-    """Per class (actual ∪ predicted): precision, recall, f1, support; 0/0 gives 0."""
-    a = pairs.groupBy(F.col("actual").alias("label")).agg(F.count("*").alias("support"))
-    p = pairs.groupBy(F.col("predicted").alias("label")).agg(F.count("*").alias("pred"))
-    c = pairs.filter(F.col("actual") == F.col("predicted")).groupBy(F.col("actual").alias("label")) \
-        .agg(F.count("*").alias("correct"))
+def class_metrics_table(counts: DataFrame) -> DataFrame:
+    """Per class (actual ∪ predicted) of (actual, predicted, n): precision, recall, f1, support; 0/0 gives 0."""
+    a = counts.groupBy(F.col("actual").alias("label")).agg(F.sum("n").alias("support"))
+    p = counts.groupBy(F.col("predicted").alias("label")).agg(F.sum("n").alias("pred"))
+    c = counts.filter(F.col("actual") == F.col("predicted")).select(F.col("actual").alias("label"), F.col("n").alias("correct"))
     t = a.join(p, "label", "full").join(c, "label", "left").fillna(0, ["support", "pred", "correct"])
     prec = _safe_div(F.col("correct"), F.col("pred"))
     rec = _safe_div(F.col("correct"), F.col("support"))

@@ -21,23 +21,22 @@ def read_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "label_weights", schemas.LABEL_WEIGHTS)
 
 
-def labelled_set(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
-    """Distinct signals with a label other than none and a usable vector."""
-    sig = S.distinct_signals(S.read_signals(spark, base_dir)).filter(F.col("label") != "none") \
-        .select("id", "label")
-    vec = V.usable_vectors(V.read_vectors(spark, base_dir), variant).select("id", "embedding")
-    return sig.join(vec, "id")
+def split_labels(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """(id, label, split): the seeded train/test split of signals with a label other than none and a usable base vector."""
+    sig = S.distinct_signals(S.read_signals(spark, base_dir)).filter(F.col("label") != "none").select("id", "label")
+    known = V.usable_vectors(V.read_vectors(spark, base_dir), "base").select("id")
+    return C.stratified_split(sig.join(known, "id", "left_semi"), seed).select("id", "label", "split")
 
 
 def split_set(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
-    """Labelled signals with their base vectors and the seeded train/test split."""
-    return C.stratified_split(labelled_set(spark, base_dir), seed)
+    """Labelled signals with the seeded train/test split and their base vectors, which only now join the ranked ids."""
+    vec = V.usable_vectors(V.read_vectors(spark, base_dir), "base").select("id", "embedding")
+    return split_labels(spark, base_dir, seed).join(vec, "id")
 
 
 def stratified_split(spark: SparkSession, base_dir: str, seed: int = 42, out_dir: str | None = None) -> DataFrame:
     """Seeded, reproducible 80/20 split of the labelled signals with exact per-class test quotas, written as a table."""
-    out = split_set(spark, base_dir, seed).select("id", "label", "split")
-    return write_and_read(out, f"{out_dir or new_work_dir(spark, 'split')}/split")
+    return write_and_read(split_labels(spark, base_dir, seed),f"{out_dir or new_work_dir(spark, 'split')}/split")
 
 
 def predictions(spark: SparkSession, base_dir: str, variant: str = "base") -> DataFrame:
@@ -69,33 +68,34 @@ def classifier_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
             .withColumn("accuracy", F.col("correct") / F.col("n")))
 
 
-def _test_pairs(spark, base_dir):
+def _test_counts(spark, base_dir):
+    """(actual, predicted, n) on the test part, written so that the predictions are made once."""
     p = predictions(spark, base_dir).filter(F.col("split") == "test")
-    return p.select(F.col("label").alias("actual"), F.col("pred_label").alias("predicted"))
+    counts = p.groupBy(F.col("label").alias("actual"), F.col("pred_label").alias("predicted")).agg(F.count("*").alias("n"))
+    return write_and_read(counts, new_work_dir(spark, "evaluation"))
 
 
 def confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """True against predicted type on the test part, every cell present (zeros included)."""
-    w = read_weights(spark, base_dir).filter(F.col("variant") == "base").select("label")
-    return confusion(_test_pairs(spark, base_dir), w)
+    return confusion(_test_counts(spark, base_dir), read_weights(spark, base_dir).select("label"))
 
 
 def class_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class precision, recall, F1 and support on the test part (0 where undefined)."""
-    return class_metrics_table(_test_pairs(spark, base_dir))
+    return class_metrics_table(_test_counts(spark, base_dir))
 
 
 def averaged_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Macro and support-weighted averages of the per-class metrics."""
-    return averaged(class_metrics_table(_test_pairs(spark, base_dir)))
+    return averaged(class_metrics_table(_test_counts(spark, base_dir)))
 
 
 def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-class metrics, accuracy and both averages in one table."""
-    pairs = _test_pairs(spark, base_dir)
-    per = class_metrics_table(pairs)
-    acc = pairs.agg(F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("a"),
-                    F.count("*").cast("long").alias("support"))
+    counts = _test_counts(spark, base_dir)
+    per = class_metrics_table(counts)
+    correct = F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0))
+    acc = counts.agg((correct / F.sum("n")).alias("a"), F.coalesce(F.sum("n"), F.lit(0)).alias("support"))
     acc_row = acc.select(F.lit("accuracy").alias("name"), F.col("a").alias("precision"),
                          F.col("a").alias("recall"), F.col("a").alias("f1"), "support")
     avg = averaged(per).select(F.concat(F.col("average"), F.lit(" avg")).alias("name"),
@@ -106,7 +106,7 @@ def classification_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def class_distribution_by_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class counts and shares in the train and test parts side by side."""
-    s = split_set(spark, base_dir)
+    s = split_labels(spark, base_dir)
     counts = s.groupBy("split", "label").agg(F.count("*").cast("long").alias("n"))
     sizes = s.groupBy("split").agg(F.count("*").alias("size"))
     return counts.join(F.broadcast(sizes), "split").select(
@@ -304,7 +304,7 @@ SELECT split, count(*) AS n, count(*) FILTER (WHERE actual = predicted) AS corre
 FROM ev GROUP BY split"""
 
 CONFUSION_MATRIX_SQL = "WITH " + _EVAL_CTE + r""",
-classes AS (SELECT actual AS label FROM test UNION SELECT label FROM label_weights WHERE variant = 'base')
+classes AS (SELECT actual AS label FROM test UNION SELECT label FROM label_weights)
 SELECT a.label AS actual, p.label AS predicted,
        (SELECT count(*) FROM test t WHERE t.actual = a.label AND t.predicted = p.label) AS n
 FROM classes a, classes p"""

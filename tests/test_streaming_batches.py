@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signal_tables import assert_same, data_dir, duck
+from sigfuse.plans.correlation import FUSED_REPORTS_SQL
 from sigfuse.streaming import correlate as SC
 from sigfuse.streaming import ingest as SI
 from sigfuse.streaming import volume as SV
@@ -35,6 +36,8 @@ CASES = [
      SC.STREAM_EDGES_SQL, ["id_a", "id_b", "cosine"]),
     ("clusters", lambda spark, base, src, work: SC.stream_clusters(spark, base, src, "*.parquet", work),
      SC.STREAM_CLUSTERS_SQL, ["cluster_key", "signal_count", "incident_ids"]),
+    ("assignment", lambda spark, base, src, work: SC.stream_online_assignment(spark, base, src, "*.parquet", work),
+     SC.STREAM_ONLINE_ASSIGNMENT_SQL, ["id", "cluster_key", "matched_id", "similarity"]),
     ("ingest", lambda spark, base, src, work: SI.stream_ingest_signals(spark, base, src, "*.parquet", work),
      SI.STREAM_INGEST_SIGNALS_SQL, ["id", "event_time", "priority", "label", "confidence"]),
     ("sessions", lambda spark, base, src, work: SV.stream_sessions(spark, base, src, "*.parquet", work),
@@ -86,5 +89,6 @@ def test_retried_batch_leaves_the_same_clusters(spark, tmp_path):
     c.process(b0, 0)
     c.process(b1, 1)
     c.process(b1, 1)  # the same micro-batch delivered again after a failure
-    assert_same(c.reports(), duck(base), SC.STREAM_CLUSTERS_SQL, ["cluster_key", "signal_count", "incident_ids"])
+    assert_same(c.reports(), duck(base), FUSED_REPORTS_SQL,
+                ["cluster_key", "type", "priority", "sources", "signal_count", "confidence", "incident_ids"])
     assert_same(c.edges(), duck(base), SC.STREAM_EDGES_SQL, ["id_a", "id_b", "cosine"])
