@@ -31,8 +31,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    return docs.join(near_duplicates(docs).filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    """One document of each group that shares 80 per cent of its shingles: the one with the smallest id."""
+    return docs.join(near_duplicates(docs, percent=80).filter(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
 
 
 def mask_credentials(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -77,8 +77,8 @@ def secret_findings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Group near-duplicate documents and mark the one of each group to keep; see ``near_duplicates``."""
-    return near_duplicates(documents(spark, base_dir))
+    """Group documents that share 85 per cent of their shingles and mark the one of each group to keep; see ``near_duplicates``."""
+    return near_duplicates(documents(spark, base_dir), percent=85)
 
 
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -198,7 +198,7 @@ def _confirmed_links(docs: DataFrame, sets: DataFrame, groups: DataFrame, percen
             .groupBy("task", "low", "high").applyInPandas(links, "src long, dst long"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 85,
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80,
                     width: int = 5, retained: int = 64) -> DataFrame:
     """(id_col, n_shingles, component_id, kept) for every document.
 

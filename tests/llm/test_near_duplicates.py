@@ -5,7 +5,7 @@ import random
 from sigfuse.llm.near_duplicates import near_duplicates
 
 
-def brute(docs):
+def brute(docs, percent=85):
     sets = {}
     for i, text in docs:
         words = (text or "").encode().lower().split()
@@ -20,7 +20,7 @@ def brute(docs):
     ids = sorted(sets)
     for a in ids:
         for b in ids:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return {i: (len(sets[i]), find(i)) for i in ids}
@@ -47,8 +47,9 @@ def made_up_corpus():
 def test_equals_brute_force(spark):
     docs = made_up_corpus()
     frame = spark.createDataFrame([(i, t, "x", 1) for i, t in docs], "doc_id long, text string, id string, component int")
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()}
-    assert got == brute(docs)
+    for percent in (80, 85):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame, percent=percent).collect()}
+        assert got == brute(docs, percent)
 
 
 def test_large_group_in_blocks(spark, monkeypatch):
@@ -56,7 +57,7 @@ def test_large_group_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(n, "BLOCK_DOCS", 10)
     docs = made_up_corpus()
     frame = spark.createDataFrame(docs, "doc_id long, text string")
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame).collect()} == brute(docs)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(frame, percent=85).collect()} == brute(docs)
 
 
 def test_empty_null_and_repeated_rows(spark):

@@ -42,3 +42,11 @@ def test_stages(spark, tmp_path):
     assert {r.doc_id for r in seen["mixture"]} <= good and len(seen["mixture"]) > len(seen["secrets"])
     assert len(seen["encoding"]) == len(seen["mixture"]) and all((r.piece_ids is None) == (r.text is None) for r in seen["encoding"])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(seen["encoding"])
+
+
+def test_copies_that_share_four_fifths_are_dropped(spark, tmp_path):
+    words = [f"w{i}" for i in range(104)]
+    # 100 shingles; a new word inside replaces five of them, so 90 of 110 are shared: 0.82.
+    edited = [w if i not in (30, 60) else "new" for i, w in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()} == {1, 3}
