@@ -70,6 +70,8 @@ class QualityModel:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of label 1; a small share of the raw output keeps the order inside level steps."""
+        if not self.weights.any():  # nothing was fitted
+            return np.full(len(x), 0.5)
         raw = self.output(x)
         return np.clip(0.999 * np.interp(raw, self.raw, self.calibrated) + 0.001 * np.clip(raw, 0, 1), 0, 1)
 

@@ -50,3 +50,10 @@ def test_copies_that_share_four_fifths_are_dropped(spark, tmp_path):
     edited = [w if i not in (30, 60) else "new" for i, w in enumerate(words)]
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited)), (3, "another text")], "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path)).collect()} == {1, 3}
+
+
+def test_no_document_is_rejected_without_quality_labels(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "Some text."), (2, "| # |"), (3, None), (4, "")], "doc_id long, text string")
+    for name, rows in (("empty", []), ("null", [(1, None), (2, None)])):
+        spark.createDataFrame(rows, "doc_id long, quality int").write.parquet(f"{tmp_path}/{name}/labels.parquet")
+        assert corpus_pipeline.drop_low_quality(spark, docs, f"{tmp_path}/{name}").count() == 4
