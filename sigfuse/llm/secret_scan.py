@@ -2,8 +2,8 @@
 
 Three patterns find credentials wherever they stand.  Beyond them, the text
 is read as source code or configuration: ``name = literal`` and
-``name: literal`` pairs (also joined literals, ``"ab" + "cd"``) are taken
-apart, a literal reaches the names that it is passed on to through
+``name: literal`` pairs (also with signs such as ``:=``, and with joined
+literals, ``"ab" + "cd"``) are taken apart, a literal reaches the names that it is passed on to through
 constants, and a literal is reported when a name it reaches says that it is
 secret and the literal looks like a credential.
 
@@ -31,10 +31,13 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 #: These runs are maximal, so the least length can stand in the pattern.
 ACCESS, HEX = re.compile(r"AKIA[A-Z0-9]{14,}"), re.compile(r"[0-9a-f]{16,}")
 
-SIGN = re.compile(r"[:=]")
-NAME_BEFORE = re.compile(r"""([A-Za-z_][\w.\-]{0,127})["']?[\x20\t]*$""", re.A)
-LITERAL = re.compile(r""">?[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)'|([^\s"',;(){}\[\]<>]+))""")
-JOINED = re.compile(r"""[\x20\t]*\+[\x20\t]*(?:"([^"\n]*)"|'([^'\n]*)')""")
+SIGN = re.compile(r"=|:(?::{0,2}=)?")
+#: What may stand between a name and "=" belongs to the sign: ?=, ||=, += and the like.
+NAME_BEFORE = re.compile(r"""([A-Za-z_](?:[\w.\-]{0,126}[\w\-])?)["']?[\x20\t]*(?:\?\??|\|\|?|&&?|[+.])?$""", re.A)
+#: Triple quotes count around a single word only; longer texts inside them are read like the rest.
+QUOTED = r"""\"{3}\s*(\S+?)\s*\"{3}|'{3}\s*(\S+?)\s*'{3}|"([^"\n]*)"|'([^'\n]*)'"""
+LITERAL = re.compile(rf""">?[\x20\t]*(?:{QUOTED}|([^\s"',;(){{}}\[\]<>]+))""")
+JOINED = re.compile(rf"""[\x20\t]*\+[\x20\t]*(?:{QUOTED})""")
 IDENTIFIER = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?\Z", re.A)
 
 #: Parts of names that say how secret a value is.
@@ -73,7 +76,7 @@ def pairs(text: str) -> list[tuple[str, str, int, int]]:
             continue
         group = value.lastindex
         literal, (start, end), past = value[group], value.span(group), value.end()
-        while group < 3 and (more := JOINED.match(text, past)):
+        while group < 5 and (more := JOINED.match(text, past)):
             literal, end, past = literal + more[more.lastindex], more.end(more.lastindex), more.end()
         found.append((name[1], literal, start, end))
     return found
