@@ -1,5 +1,8 @@
 """Licence notices and their inheritance."""
 
+from pathlib import Path
+
+from sigfuse.llm import licenses
 from sigfuse.llm.licenses import file_licenses
 
 FILES = [
@@ -23,3 +26,30 @@ def test_licence_at_the_root_and_empty_table(spark):
     files = spark.createDataFrame([("LICENSE", "Released under the MIT License"), ("a/b.py", "x")], "path string, text string")
     assert {(r.path, r.license, r.origin) for r in file_licenses(files).collect()} == {("LICENSE", "MIT", "notice"), ("a/b.py", "MIT", "")}
     assert file_licenses(files.limit(0)).collect() == []
+
+
+def test_wrapped_headers_and_whole_licence_files(spark):
+    texts = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in (Path(licenses.__file__).parent / "license_texts").glob("*.txt")}
+    styles = [lambda t: "/*\n * tool.c - sorts things\n *\n * Copyright (C) 2019 Some Body\n *\n" + "".join(f" * {x}\n" for x in t.splitlines()) + " */\nint main;\n",
+              lambda t: "#!/bin/sh\n# Copyright 2020 Some Body\n#\n" + "".join(f"# {x}\n" for x in t.splitlines()) + "\nimport os\n",
+              lambda t: "/* Copyright 2020 Some Body\n\n" + t + "*/\n\npackage x;\n"]
+    files, want = [], {}
+    for name, text in texts.items():
+        spdx = name.removesuffix(".header")
+        if name.endswith(".header") or len(text) < 2000:
+            for i, style in enumerate(styles):
+                files.append((f"{name}/{i}.c", style(text)))
+                want[files[-1][0]] = spdx
+        if not name.endswith(".header"):
+            files += [(f"{name}/tree/LICENSE", text), (f"{name}/tree/src/x.c", "int x;")]
+            want |= {f"{name}/tree/LICENSE": spdx, f"{name}/tree/src/x.c": spdx}
+    # Wrapped elsewhere, with an older address, and with the newer ending of another version.
+    gpl = " ".join(texts["GPL-2.0.header"].split()).split("if not, write")[0]
+    for i, end in enumerate(["if not, write to the Free Software Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "If not, see <http://www.gnu.org/licenses/>."]):
+        words = (gpl + end).split()
+        files.append((f"old/{i}.py", "".join("# " + " ".join(words[k:k + 9]) + "\n" for k in range(0, len(words), 9))))
+        want[files[-1][0]] = "GPL-2.0"
+    files.append(("prose/LICENSE", "The old bridge was closed and the keeper went home with the key. " * 300 + "\nHis driving license was lost."))
+    want["prose/LICENSE"] = None
+    got = {r.path: r.license for r in file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {p: (got[p], w) for p, w in want.items() if got[p] != w} == {}
