@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.llm.common import documents, in_fold, labelled_ids
+from sigfuse.llm.importance_resampling import resample_towards
 from sigfuse.llm.language import identify_language, language_samples
 from sigfuse.llm.mixture import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicates
@@ -97,3 +98,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     pieces = load_pieces(piece_model())
     encoded = encode_documents(documents(spark, base_dir).select("doc_id", "text"), pieces, restored_col="restored")
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "restored")
+
+
+def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a tenth of the documents so that their words resemble the benchmark's; see ``resample_towards``."""
+    return resample_towards(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
