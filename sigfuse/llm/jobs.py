@@ -13,6 +13,7 @@ from sigfuse.llm.language import identify_language, language_samples
 from sigfuse.llm.mixture import mix_sources
 from sigfuse.llm.near_duplicates import near_duplicates
 from sigfuse.llm.quality import QualityModel, document_statistics, fit_quality, score_quality
+from sigfuse.llm.repeated_passages import remove_repeated_passages
 from sigfuse.llm.secret_scan import scan_secrets
 from sigfuse.llm.sentence_pieces import encode_documents, load_pieces
 from sigfuse.llm.toxicity import fit_toxicity, score_toxicity
@@ -103,3 +104,8 @@ def encoded_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Draw a tenth of the documents so that their words resemble the benchmark's; see ``resample_towards``."""
     return resample_towards(documents(spark, base_dir), read_table(spark, base_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove every 100-byte passage that already stands earlier in the documents; see ``remove_repeated_passages``."""
+    return remove_repeated_passages(documents(spark, base_dir))
