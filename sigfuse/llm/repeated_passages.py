@@ -122,13 +122,16 @@ def _repeats(found: DataFrame, length: int) -> DataFrame:
     return rows.select("anchor", *WINDOW, "windows", "again", F.coalesce(F.sum(size).over(anchor), F.lit(0)).alias("anchor_bytes"))
 
 
-def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_bytes: int) -> DataFrame:
-    """(doc, sum, start, stop) of the repeats that suffix arrays find among the excerpts."""
-    crowded = F.col("anchor_bytes") > shard_bytes
-    chosen = repeats.filter("NOT again")
-    total = chosen.agg(F.coalesce(F.sum(F.when(crowded, F.col("windows") * length).otherwise(F.col("windows") + length - 1)), F.lit(0))).first()[0]
+def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_bytes: int, work: str) -> DataFrame:
+    """(doc, sum, start, stop) of the repeats among the excerpts whose anchor stands in several contexts.
+
+    Where an anchor has too many contexts for one shard, each of its windows
+    is compared by its own 128-bit hash instead.
+    """
+    chosen = repeats.filter("NOT again").withColumn("crowded", F.col("anchor_bytes") > shard_bytes)
+    total = chosen.filter("NOT crowded").agg(F.coalesce(F.sum(F.col("windows") + length - 1), F.lit(0))).first()[0]
     shards = 1 + total // shard_bytes
-    wanted = chosen.groupBy("doc", "sum").agg(F.collect_list(F.struct("anchor", "start", "windows", crowded.alias("crowded"))).alias("wanted"))
+    wanted = chosen.groupBy("doc", "sum").agg(F.collect_list(F.struct("anchor", "start", "windows", "crowded")).alias("wanted"))
 
     def cut(batches):
         for b in slices(batches, 100):
@@ -137,13 +140,10 @@ def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_byte
                 text = text.encode()
                 for w in wanted:
                     start, end = w["start"], w["start"] + w["windows"]
-                    if not w["crowded"]:
+                    if w["crowded"]:
+                        rows += [(None, doc, total, i, xxhash.xxh3_128_digest(text[i:i + length])) for i in range(start, end)]
+                    else:
                         rows.append((w["anchor"] % shards, doc, total, start, text[start:end + length - 1]))
-                        continue
-                    # Too many contexts for one shard: each window goes where its equals go.
-                    for i in range(start, end):
-                        window = text[i:i + length]
-                        rows.append((xxhash.xxh3_64_intdigest(window) % shards, doc, total, i, window))
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
                                              names=["shard", *WINDOW, "bytes"])
@@ -164,8 +164,11 @@ def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_byte
                              "stop": again[lasts] + shift + length})
 
     texts = docs.withColumn("sum", F.crc32(F.col("text").cast("binary"))).join(wanted, ["doc", "sum"]).select("doc", "sum", "text", "wanted")
-    return (texts.mapInArrow(cut, "shard long, doc long, sum long, start long, bytes binary")
-            .groupBy("shard").applyInPandas(sort, "doc long, sum long, start long, stop long"))
+    pieces = write_and_read(texts.mapInArrow(cut, "shard long, doc long, sum long, start long, bytes binary"), f"{work}/excerpts")
+    found = pieces.filter("shard IS NOT NULL").groupBy("shard").applyInPandas(sort, "doc long, sum long, start long, stop long")
+    hashed, place = pieces.filter("shard IS NULL"), F.struct(*WINDOW)
+    earliest = hashed.groupBy("bytes").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
+    return found.unionByName(hashed.join(earliest, "bytes").filter(place != F.col("first")).select(*WINDOW, (F.col("start") + length).alias("stop")))
 
 
 def joined_spans(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -198,7 +201,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(F.col(id_col).cast("long").alias(id_col), F.coalesce(F.col(id_col).cast("long"), F.lit(-2 ** 63)).alias("doc"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     repeats = write_and_read(_repeats(_find_excerpts(docs, length), length), f"{work}/repeats")
-    sorted_ = write_and_read(_sorted_repeats(docs, repeats, length, shard_bytes), f"{work}/sorted")
+    sorted_ = write_and_read(_sorted_repeats(docs, repeats, length, shard_bytes, work), f"{work}/sorted")
     copies = repeats.filter("again").select("doc", "sum", "start", (F.col("start") + F.col("windows") + length - 1).alias("stop"))
     spans = copies.unionByName(sorted_).groupBy("doc", "sum").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
 
