@@ -22,7 +22,8 @@ from sigfuse.operators.fusion import (escalate_members as _escalate, majority_ty
 from sigfuse.operators.numbering import dense_index
 from sigfuse.operators.simjoin import similarity_edges as _edges
 from sigfuse.plans._sql import CLUSTERS_CTE, POINTS_EDGES_CTE
-from sigfuse.session import new_work_dir, write_and_read
+from sigfuse.published import published
+from sigfuse.session import new_work_dir, table_path, write_and_read
 from sigfuse.sources.signals import distinct_signals, read_signals, with_event_time
 from sigfuse.sources.vectors import read_vectors, unit_vectors
 
@@ -42,6 +43,7 @@ class Clustering:
     points: DataFrame      # correlatable signals (+ t, event_time, unit)
     edges: DataFrame       # id_a, id_b, cosine, gap_seconds
     membership: DataFrame  # id, cluster_key for clustered signals only
+    numbers: DataFrame | None = None  # cluster_key, cluster_id
 
 
 def cluster_signals(points: DataFrame, threshold: float = THRESHOLD, window: int = WINDOW,
@@ -58,40 +60,17 @@ def cluster_signals(points: DataFrame, threshold: float = THRESHOLD, window: int
     return Clustering(points, edges, membership)
 
 
-# Published clusterings of this process, by input snapshot and parameters.
-_PUBLISHED: dict = {}
-
-
-def _snapshot(base_dir: str, names=("signals", "signal_vectors")):
-    import os
-    stamp = []
-    for n in names:
-        p = os.path.join(base_dir, f"{n}.parquet")
-        try:
-            st = os.stat(p)
-            stamp.append((n, st.st_mtime_ns, st.st_size))
-        except OSError:
-            return None
-    return tuple(stamp)
-
-
 def run_clustering(spark: SparkSession, base_dir: str, threshold: float = THRESHOLD,
                    window: int = WINDOW) -> Clustering:
-    """The clustering of the tables in ``base_dir``, computed once per input snapshot.
+    """The published clustering of the tables in ``base_dir``, made now if there is none for their present files."""
+    def build(out_dir: str) -> None:
+        # The published points omit the free text (the widest column); the jobs that show it join it back.
+        c = cluster_signals(correlatable_signals(spark, base_dir).drop("text", "timestamp"), threshold, window, out_dir)
+        number_clusters(c.membership).write.parquet(f"{out_dir}/numbers")
 
-    The clustering is published as tables (points, edges, membership) in the
-    shared folder; later jobs of the same session over unchanged inputs read
-    those tables instead of recomputing them.
-    """
-    snap = _snapshot(base_dir)
-    key = (id(spark.sparkContext), base_dir, threshold, window, snap)
-    if snap is not None and key in _PUBLISHED:
-        return _PUBLISHED[key]
-    # The published points omit the free text (the widest column); the jobs that show it join it back.
-    c = cluster_signals(correlatable_signals(spark, base_dir).drop("text", "timestamp"), threshold, window)
-    if snap is not None:
-        _PUBLISHED[key] = c
-    return c
+    folder = published(spark, "clustering", [table_path(base_dir, "signals"), table_path(base_dir, "signal_vectors")],
+                       {"threshold": threshold, "window": window}, build)
+    return Clustering(*[spark.read.parquet(f"{folder}/{t}") for t in ("points", "edges", "membership", "numbers")])
 
 
 def number_clusters(membership: DataFrame) -> DataFrame:
@@ -101,9 +80,7 @@ def number_clusters(membership: DataFrame) -> DataFrame:
 
 
 def _numbered(c: Clustering) -> DataFrame:
-    if getattr(c, "_ids", None) is None:
-        c._ids = number_clusters(c.membership)
-    return c._ids
+    return number_clusters(c.membership) if c.numbers is None else c.numbers
 
 
 def assignments(c: Clustering) -> DataFrame:
