@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse.functions.timeparse import event_time, seconds_floor
-from sigfuse.operators.classify import model_table, predict
+from sigfuse.operators.classify import predict
 from sigfuse.plans.classifier import read_weights
 from sigfuse.plans.classifier import CLASSIFY_SIGNALS_SQL
 from sigfuse.plans.priority import SCORE_PRIORITY_SQL
@@ -16,6 +16,7 @@ from sigfuse.session import new_work_dir
 from sigfuse.sources.signals import classify_rows
 from sigfuse.sources import vectors as V
 from sigfuse.streaming.common import read_batches, run_until_done, signal_stream, write_batch
+from sigfuse.streaming.slots import SlotTable, first_arrivals
 
 INGEST_SCHEMA = "id long, event_time timestamp, priority string, label string, confidence double"
 
@@ -26,12 +27,11 @@ def stream_ingest_signals(spark: SparkSession, base_dir: str, source_dir: str |
     work_dir = work_dir or new_work_dir(spark, "ingest")
     vectors = V.usable_vectors(V.read_vectors(spark, base_dir), "base").select("id", "embedding")
     weights = read_weights(spark, base_dir)
-    model_table(weights, "base")  # size check of the broadcast model before the stream starts
-    # Copies share their id: the stream's state keeps each id once across batches and restarts.
-    stream = classify_rows(signal_stream(spark, source_dir or base_dir, glob)).dropDuplicates(["id"])
+    # Copies share their id and arrival time, so each id is kept once across batches and restarts.
+    seen = SlotTable(spark, f"{work_dir}/seen", "id long, t long")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = first_arrivals(classify_rows(batch).withColumn("t", F.unix_seconds("received_at")), seen, batch_id)
         valid = (batch.filter(F.col("reject_reason").isNull())
                  .withColumn("event_time", F.coalesce(event_time("timestamp"), seconds_floor("received_at"))))
         out = scored(valid).join(vectors, "id", "left")
@@ -46,7 +46,7 @@ def stream_ingest_signals(spark: SparkSession, base_dir: str, source_dir: str |
                     f"{work_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    run_until_done(stream, process, f"{work_dir}/_checkpoint", output_mode="append")
+    run_until_done(signal_stream(spark, source_dir or base_dir, glob), process, f"{work_dir}/_checkpoint")
     return read_batches(spark, f"{work_dir}/signals", INGEST_SCHEMA).drop("batch_id")
 
 

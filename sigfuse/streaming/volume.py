@@ -1,82 +1,67 @@
 """Windowed signal volumes and activity sessions as streams.
 
-Volumes are Spark's own event-time window aggregates with a watermark; each
-micro-batch's updated windows are written as a new version, so the latest
-version per window is the running count.  Sessions use an additive summary
-per one-hour bucket (first and last time, count), merged version by
-version; sessions are then cut where consecutive buckets are more than an
-hour apart, over the bucket table whose size is bounded by the time span.
+Each micro-batch adds its new signals to the windows they fall in, whatever
+their age, and writes those counts; a window's volume is the sum over batches.
+Sessions use an additive summary per one-hour bucket (first and last time,
+count), merged the same way, and are then cut where consecutive buckets are
+more than an hour apart, over a table whose size is bounded by the time span.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sigfuse.plans._sql import SIGNALS_CTE
 from sigfuse.session import new_work_dir
 from sigfuse.sources import signals as S
-from sigfuse.streaming.common import latest_version, read_batches, run_until_done, signal_stream, write_batch
+from sigfuse.streaming.common import read_batches, run_until_done, signal_stream, write_batch
+from sigfuse.streaming.slots import SlotTable, first_arrivals
 
 
-def _timed(spark, source_dir, glob, lateness):
-    s = S.with_event_time(signal_stream(spark, source_dir, glob)).filter(F.col("event_time").isNotNull())
-    # Copies carry the same id and time; keying on both lets the watermark expire the state.
-    return s.withWatermark("event_time", f"{lateness} seconds").dropDuplicates(["id", "event_time"])
+def _summed(spark: SparkSession, source_dir: str, glob: str, work_dir: str, keys: dict[str, Column], values: dict[str, Column],
+            schema: str) -> DataFrame:
+    """Per-batch aggregates ``values`` of new signals by ``keys``, from all batches so far."""
+    seen = SlotTable(spark, f"{work_dir}/seen", "id long, t long")
 
+    def process(batch: DataFrame, batch_id: int) -> None:
+        fresh = first_arrivals(S.with_event_time(batch).filter(F.col("t").isNotNull()), seen, batch_id)
+        rows = fresh.withColumns(keys)
+        write_batch(rows.groupBy(*keys).agg(*[v.alias(name) for name, v in values.items()]), f"{work_dir}/parts", batch_id)
+        fresh.unpersist()
 
-def _windowed(spark, base_dir, source_dir, glob, work_dir, lateness, window, keys, name):
-    work_dir = work_dir or new_work_dir(spark, name)
-    s = _timed(spark, source_dir or base_dir, glob, lateness)
-    agg = s.groupBy(window.alias("w"), *keys).agg(F.count("*").alias("signals"))
-    agg = agg.select(F.col("w.start").alias("window_start"), *keys, "signals")
+    run_until_done(signal_stream(spark, source_dir, glob), process, f"{work_dir}/_checkpoint")
+    return read_batches(spark, f"{work_dir}/parts", schema)
 
-    def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work_dir}/volume", batch_id)
 
-    run_until_done(agg, process, f"{work_dir}/_checkpoint", output_mode="update")
+def _windowed(spark, source_dir, glob, work_dir, window, keys):
     schema = "window_start timestamp, " + ", ".join(f"{k} string" for k in keys) + ", signals long"
-    v = read_batches(spark, f"{work_dir}/volume", schema)
-    return latest_version(v, ["window_start", *keys]).select("window_start", *keys,
-                                                             F.col("signals").cast("long"))
+    parts = _summed(spark, source_dir, glob, work_dir, {"window_start": window} | {k: F.col(k) for k in keys}, {"signals": F.count("*")}, schema)
+    return parts.groupBy("window_start", *keys).agg(F.sum("signals").cast("long").alias("signals"))
 
 
 def signal_volume_tumbling(spark: SparkSession, base_dir: str, source_dir: str | None = None,
-                           glob: str = "signals.parquet", work_dir: str | None = None,
-                           lateness: int = 10 ** 8) -> DataFrame:
+                           glob: str = "signals.parquet", work_dir: str | None = None) -> DataFrame:
     """Signals per UTC hour by raw source and priority."""
-    return _windowed(spark, base_dir, source_dir, glob, work_dir, lateness,
-                     F.window("event_time", "1 hour"), ["source_type", "priority"], "volume-hourly")
+    hour = F.timestamp_seconds(F.floor(F.col("t") / 3600) * 3600)
+    return _windowed(spark, source_dir or base_dir, glob, work_dir or new_work_dir(spark, "volume-hourly"), hour, ["source_type", "priority"])
 
 
 def signal_volume_sliding(spark: SparkSession, base_dir: str, source_dir: str | None = None,
-                          glob: str = "signals.parquet", work_dir: str | None = None,
-                          lateness: int = 10 ** 8) -> DataFrame:
+                          glob: str = "signals.parquet", work_dir: str | None = None) -> DataFrame:
     """Signals in one-hour windows sliding every 15 minutes, by raw source."""
-    return _windowed(spark, base_dir, source_dir, glob, work_dir, lateness,
-                     F.window("event_time", "1 hour", "15 minutes"), ["source_type"], "volume-sliding")
+    quarter = F.floor(F.col("t") / 900)
+    starts = F.explode(F.transform(F.sequence(quarter - 3, quarter), lambda q: F.timestamp_seconds(q * 900)))
+    return _windowed(spark, source_dir or base_dir, glob, work_dir or new_work_dir(spark, "volume-sliding"), starts, ["source_type"])
 
 
 def stream_sessions(spark: SparkSession, base_dir: str, source_dir: str | None = None,
-                    glob: str = "signals.parquet", work_dir: str | None = None,
-                    gap: int = 3600, lateness: int = 10 ** 8) -> DataFrame:
+                    glob: str = "signals.parquet", work_dir: str | None = None, gap: int = 3600) -> DataFrame:
     """Activity sessions that close after ``gap`` seconds without signals (exactly ``gap`` continues)."""
-    work_dir = work_dir or new_work_dir(spark, "sessions")
-    s = _timed(spark, source_dir or base_dir, glob, lateness)
-    table = f"{work_dir}/buckets"
-    schema = "bucket long, t0 long, t1 long, n long"
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        part = (batch.groupBy(F.floor(F.col("t") / F.lit(gap)).cast("long").alias("bucket"))
-                .agg(F.min("t").alias("t0"), F.max("t").alias("t1"), F.count("*").alias("n")))
-        prev = latest_version(read_batches(spark, table, schema, batch_id), ["bucket"]).join(
-            part.select("bucket"), "bucket", "left_semi")
-        merged = (part.unionByName(prev).groupBy("bucket")
-                  .agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"), F.sum("n").cast("long").alias("n")))
-        write_batch(merged, table, batch_id)
-
-    run_until_done(s, process, f"{work_dir}/_checkpoint")
-    buckets = latest_version(read_batches(spark, table, schema), ["bucket"])
+    parts = _summed(spark, source_dir or base_dir, glob, work_dir or new_work_dir(spark, "sessions"),
+                    {"bucket": F.floor(F.col("t") / F.lit(gap)).cast("long")}, {"t0": F.min("t"), "t1": F.max("t"), "n": F.count("*")},
+                    "bucket long, t0 long, t1 long, n long")
+    buckets = parts.groupBy("bucket").agg(F.min("t0").alias("t0"), F.max("t1").alias("t1"), F.sum("n").alias("n"))
     w = Window.orderBy("bucket")
     marked = (buckets.withColumn("new", F.when((F.col("t0") - F.lag("t1").over(w) > gap)
                                                | F.lag("t1").over(w).isNull(), 1).otherwise(0))

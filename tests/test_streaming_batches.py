@@ -32,7 +32,7 @@ def _feed(files, source):
 
 
 CASES = [
-    ("edges", lambda spark, base, src, work: SC.stream_edges(spark, base, src, "*.parquet", work, lateness=10 ** 9),
+    ("edges", lambda spark, base, src, work: SC.stream_edges(spark, base, src, "*.parquet", work),
      SC.STREAM_EDGES_SQL, ["id_a", "id_b", "cosine"]),
     ("clusters", lambda spark, base, src, work: SC.stream_clusters(spark, base, src, "*.parquet", work),
      SC.STREAM_CLUSTERS_SQL, ["cluster_key", "signal_count", "incident_ids"]),
@@ -85,10 +85,31 @@ def test_retried_batch_leaves_the_same_clusters(spark, tmp_path):
     sig.filter(half == 0).write.parquet(str(tmp_path / "b0"))
     sig.filter(half == 1).write.parquet(str(tmp_path / "b1"))
     b0, b1 = spark.read.parquet(str(tmp_path / "b0")), spark.read.parquet(str(tmp_path / "b1"))
-    c = SC.StreamCorrelator(spark, base, str(tmp_path / "work"), lateness=10 ** 9, clusters=True)
+    c = SC.StreamCorrelator(spark, base, str(tmp_path / "work"), clusters=True)
     c.process(b0, 0)
     c.process(b1, 1)
     c.process(b1, 1)  # the same micro-batch delivered again after a failure
     assert_same(c.reports(), duck(base), FUSED_REPORTS_SQL,
                 ["cluster_key", "type", "priority", "sources", "signal_count", "confidence", "incident_ids"])
     assert_same(c.edges(), duck(base), SC.STREAM_EDGES_SQL, ["id_a", "id_b", "cosine"])
+
+
+@pytest.mark.parametrize("name,run,sql,cols", [c for c in CASES if c[0] != "ingest"], ids=[c[0] for c in CASES if c[0] != "ingest"])
+def test_files_decades_apart_give_the_batch_result(spark, tmp_path, name, run, sql, cols):
+    """Each file holds signals of one year, the latest first."""
+    base, source, whole = data_dir("odd"), str(tmp_path / "source"), tmp_path / "whole"
+    years = ["2024", "1985", "2019"]
+    year = F.element_at(F.array(*map(F.lit, years)), (F.pmod(F.xxhash64("incident_group_id"), F.lit(3)) + 1).cast("int"))
+    rows = spark.read.parquet(f"{base}/signals.parquet").withColumn("timestamp", F.regexp_replace("timestamp", F.lit("2024"), year))
+
+    def one_file(df, name):
+        df.coalesce(1).write.parquet(str(tmp_path / "written" / name))
+        return glob.glob(str(tmp_path / "written" / name / "*.parquet"))[0]
+
+    for y in years:
+        part = F.coalesce(F.regexp_extract("timestamp", "^(1985|2019)", 1), F.lit(""))
+        _feed([one_file(rows.filter(part == ("" if y == "2024" else y)), y)], source)
+    whole.mkdir()
+    shutil.copy(one_file(rows, "all"), whole / "signals.parquet")
+    (whole / "signal_vectors.parquet").symlink_to(f"{base}/signal_vectors.parquet")
+    assert_same(run(spark, str(whole), source, str(tmp_path / "work")), duck(str(whole)), sql, cols)
