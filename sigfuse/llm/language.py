@@ -9,9 +9,8 @@ start, so that the dictionary rather than the text's own beginning decides.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,34 +20,38 @@ from sigfuse.operators._shipping import ship_by_value
 ship_by_value(__name__)
 
 SLICE_CHARS, PIECE_BYTES, LEVEL = 500, 4096, 3
-NOT_LETTERS = re.compile(r"[\W\d_]+")
+NOT_LETTERS = regex.compile(r"[^\p{L}\p{M}]+")
+LETTER = regex.compile(r"\p{L}")
 
 
 def letters_only(text: str | None) -> str:
-    """Lower-cased words of letters with single blanks between them."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    """Lower-cased words of letters with single blanks between them; empty if there is no letter."""
+    text = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return text if LETTER.search(text) else ""
 
 
 def language_samples(texts: DataFrame, text_col: str = "text", lang_col: str = "lang", slices: int = 200) -> dict[str, bytes]:
     """Dictionary content per language, commonest language first.
 
-    Uses a hash-random slice from each of at most ``slices`` texts per
-    language (about 100 kB).  Rows without text or language are skipped.
+    Uses a hash-random slice from each of at most ``slices`` different texts
+    per language (about 100 kB), so copies of one text count once.  Rows
+    without text or language are skipped.
     """
     rows = texts.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).filter("lang IS NOT NULL AND text RLIKE '\\\\p{L}'")
-    counts = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}  # a row for each language
+    rows = rows.withColumn("order", F.xxhash64("text"))
+    counts = {r.lang: r["count"] for r in rows.groupBy("lang").agg(F.count_distinct("order").alias("count")).collect()}  # a row for each language
     if not counts:
         return {}
     number = F.create_map(*[F.lit(x) for pair in counts.items() for x in pair])[F.col("lang")]
-    draw = rows.withColumn("order", F.xxhash64("text")).withColumn("count", number)
+    start = 1 + F.pmod("order", F.greatest(F.lit(1), F.length("text") - SLICE_CHARS))
+    draw = rows.select("lang", "order", number.alias("count"), F.substring("text", start, F.lit(SLICE_CHARS)).alias("part"))
     chance = (F.col("order").cast("double") / F.lit(2.0 ** 64) + 0.5) * F.col("count")
-    # The filter leaves about twice the wanted rows, however large a language is, before any row moves.
-    few = (draw.filter(chance <= 2 * slices + 20)
-           .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text")))
+    # The filter leaves about twice the wanted texts, however large a language is, before any row moves.
+    few = (draw.filter(chance <= 2 * slices + 20).dropDuplicates(["lang", "order"])
+           .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("order")))
            .filter(F.col("place") <= slices))
-    start = 1 + F.pmod("order", F.greatest(F.lit(1), F.length("text") - SLICE_CHARS))
     parts: dict[tuple[int, str], list[str]] = {}
-    for r in few.select("lang", "count", "place", F.substring("text", start, F.lit(SLICE_CHARS)).alias("part")).orderBy("lang", "place").collect():
+    for r in few.select("lang", "count", "place", "part").orderBy("lang", "place").collect():
         parts.setdefault((-r["count"], r.lang), []).append(letters_only(r.part))
     return {lang: " ".join(parts[_, lang]).encode() for _, lang in sorted(parts)}
 

@@ -60,6 +60,7 @@ class QualityModel:
     weights: np.ndarray
     raw: np.ndarray
     calibrated: np.ndarray
+    fitted: bool = False
 
     def features(self, x: np.ndarray) -> np.ndarray:
         waves = np.cos((np.clip((x - self.centre) / self.spread, -8, 8)) @ self.directions + self.shifts)
@@ -70,7 +71,7 @@ class QualityModel:
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """Probability of label 1; a small share of the raw output keeps the order inside level steps."""
-        if not self.weights.any():  # nothing was fitted
+        if not self.fitted:
             return np.full(len(x), 0.5)
         raw = self.output(x)
         return np.clip(0.999 * np.interp(raw, self.raw, self.calibrated) + 0.001 * np.clip(raw, 0, 1), 0, 1)
@@ -107,7 +108,7 @@ def fit_quality(labelled: DataFrame, waves: int = 256, width: float = 3.0, ridge
     moments = labelled.agg(*[f(F.col("stats")[i]) for i in range(d) for f in (F.avg, F.stddev_pop)]).first()
     centre, spread = np.array([m or 0.0 for m in moments], float).reshape(d, 2).T
     model = QualityModel(centre, np.maximum(spread, 1e-6), rng.normal(0, 1 / width, (d, waves)), rng.uniform(0, 2 * np.pi, waves),
-                         np.zeros(waves + 1), np.array([0.0]), np.array([0.5]))
+                         np.zeros(waves + 1), np.array([0.0, 1.0]), np.array([0.0, 1.0]))
     size = waves + 1
     part = F.pmod(F.xxhash64("stats"), F.lit(5))
 
@@ -129,6 +130,7 @@ def fit_quality(labelled: DataFrame, waves: int = 256, width: float = 3.0, ridge
     rows = total[-1, -2]
     if not rows:
         return model
+    model.fitted = True
     model.weights = np.linalg.solve(total[:, :-1] + ridge * rows * np.eye(size) / size, total[:, -1])
 
     @F.pandas_udf("double")

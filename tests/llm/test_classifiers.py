@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sigfuse.llm.language import identify_language, language_samples, letters_only
 from sigfuse.llm.quality import STATISTICS, document_statistics, fit_quality, isotonic, score_quality
@@ -95,3 +96,21 @@ def test_language_held_out(spark):
     assert len(odd) == len(ODD) and [r.lang_pred for r in odd[:4]] == ["und"] * 4 and all(0 <= r.score <= 1 for r in odd)
     assert {r.lang_pred for r in identify_language(docs, {}).collect()} == {"und"}
     assert language_samples(docs.limit(0)) == {} and letters_only("A1-b_C") == "a b c"
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_quality_with_labels_of_one_class(spark, label):
+    rng = random.Random(6)
+    stats = document_statistics(frame(spark, [(i, prose(rng, 30)) for i in range(60)])).withColumn("label", F.lit(label))
+    scores = [r.score for r in score_quality(stats, fit_quality(stats)).collect()]
+    assert all((s >= 0.5) == bool(label) for s in scores)
+
+
+def test_language_of_one_repeated_text_is_learned(spark):
+    rng = random.Random(7)
+    german = "die katze sitzt auf dem dach und sieht den vögeln nach"
+    rows = [(german, "de")] * 600 + [(prose(rng, 40), "xx") for _ in range(200)]
+    samples = language_samples(spark.createDataFrame(rows, "text string, lang string"), slices=20)
+    assert set(samples) == {"de", "xx"}
+    got = {r.doc_id: r.lang_pred for r in identify_language(frame(spark, [(1, german), (2, prose(rng, 40)), (3, "½ ① ²")]), samples).collect()}
+    assert got == {1: "de", 2: "xx", 3: "und"}
