@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sigfuse import schemas
+from sigfuse.functions.vectors import is_usable
 from sigfuse.operators import classify as C
 from sigfuse.operators.metrics import averaged, class_metrics_table, confusion
 from sigfuse.plans._sql import SIGNALS_CTE, UNITS_CTE
@@ -24,7 +25,7 @@ def read_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 def split_labels(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
     """(id, label, split): the seeded train/test split of signals with a label other than none and a usable base vector."""
     sig = S.distinct_signals(S.read_signals(spark, base_dir)).filter(F.col("label") != "none").select("id", "label")
-    known = V.usable_vectors(V.read_vectors(spark, base_dir), "base").select("id")
+    known = V.read_vectors(spark, base_dir).filter((F.col("variant") == "base") & is_usable("embedding", schemas.VECTOR_DIM)).select("id")
     return C.stratified_split(sig.join(known, "id", "left_semi"), seed).select("id", "label", "split")
 
 

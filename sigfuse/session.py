@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def build_session(master: str | None = None, app_name: str = "sigfuse",
@@ -85,6 +86,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str, schema=None) -> Da
     return reader.parquet(table_path(base_dir, name))
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, made by Spark alone: no Python worker has to start for it."""
+    return spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder (survives executor loss)."""
     checkpoint_root(df.sparkSession)
