@@ -10,13 +10,14 @@ from sigfuse.functions.text import has_text
 from sigfuse.functions.vectors import is_usable, unit
 from sigfuse.operators.classify import predict
 from sigfuse.operators.numbering import dense_index
-from sigfuse.operators.search import search
+from sigfuse.operators.vector_index import build_index, search_index
 from sigfuse.plans._sql import CLUSTERS_CTE, NON_BLANK, SIGNALS_CTE, UNITS_CTE
 from sigfuse.plans.classifier import read_weights
 from sigfuse.plans.correlation import run_clustering
 from sigfuse.functions import priority as P
 from sigfuse.plans.priority import keyword_hits_sql, scored
-from sigfuse.session import read_table
+from sigfuse.published import published
+from sigfuse.session import read_table, table_path
 from sigfuse.sources import signals as S
 from sigfuse.sources import vectors as V
 
@@ -43,20 +44,34 @@ def corpus(spark: SparkSession, base_dir: str) -> DataFrame:
     return vec.join(ids, "id", "left_semi")
 
 
+def signal_index(spark: SparkSession, base_dir: str) -> str:
+    """Folder of the stored search index of ``corpus``, made now if there is none for the present tables."""
+    def build(folder: str) -> None:
+        build_index(corpus(spark, base_dir), schemas.VECTOR_DIM, folder)
+
+    return published(spark, "signal-index", [table_path(base_dir, "signals"), table_path(base_dir, "signal_vectors")],
+                     {"variant": "base"}, build)
+
+
+def search_signals(spark: SparkSession, base_dir: str, queries: DataFrame, top_k: int | None = None) -> DataFrame:
+    """Matches of ``queries`` (query_id, unit, threshold) among the known signals."""
+    return search_index(queries, signal_index(spark, base_dir), schemas.VECTOR_DIM, top_k)
+
+
 def threshold_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every signal at or above each query's similarity threshold, with the similarity."""
-    return search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM)
+    return search_signals(spark, base_dir, valid_queries(spark, base_dir))
 
 
 def similar_to_queries(spark: SparkSession, base_dir: str, k: int = TOP_K) -> DataFrame:
     """The eight most similar signals per analyst query at or above its threshold, best first."""
-    m = search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM, top_k=k)
+    m = search_signals(spark, base_dir, valid_queries(spark, base_dir), top_k=k)
     return m.select("query_id", F.col("rank").cast("int"), "id", "similarity")
 
 
 def best_match_cluster(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per analyst query its single best-matching signal (no time gate) and that signal's cluster."""
-    best = search(valid_queries(spark, base_dir), corpus(spark, base_dir), schemas.VECTOR_DIM, top_k=1)
+    best = search_signals(spark, base_dir, valid_queries(spark, base_dir), top_k=1)
     c = run_clustering(spark, base_dir)
     return (best.join(c.membership, "id", "left")
             .select("query_id", F.col("id").alias("best_id"), "similarity", "cluster_key"))
@@ -67,7 +82,7 @@ def analyze_query_texts(spark: SparkSession, base_dir: str, k: int = TOP_K) -> D
     q = valid_queries(spark, base_dir)
     pred = predict(q.select("query_id", "text", "embedding"), read_weights(spark, base_dir), "base")
     pri = scored(pred.withColumn("_src", F.lit("ticket")), "text", "_src")
-    top = search(q, corpus(spark, base_dir), schemas.VECTOR_DIM, top_k=k)
+    top = search_signals(spark, base_dir, q, top_k=k)
     sig = S.distinct_signals(S.read_signals(spark, base_dir)).select("id", "label", "source_type", "text")
     detail = top.join(sig, "id")
     lists = detail.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(
