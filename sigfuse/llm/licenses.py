@@ -6,7 +6,8 @@ among such passages, and compared with every template, which are the full
 texts of licences, their standard headers and one-line notices.  A passage is
 a whole comment or licence file, a paragraph, or a line; comment marks and
 copyright lines do not count.  Equal passages are
-compared once, however many files carry them.  Files without a notice
+compared once, however many files carry them.  A tag that names a licence by its
+SPDX identifier needs no comparison and counts before any wording.  Files without a notice
 inherit from the nearest directory above them that has a licence file.
 """
 
@@ -30,6 +31,8 @@ NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License. See LICENSE file in the project root for full license information"),
+    ("MIT", "Use of this source code is governed by a MIT-style license that can be found in the LICENSE file"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License, version 3"),
@@ -39,6 +42,7 @@ NOTICES = [
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
+    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file"),
     ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -48,10 +52,14 @@ NOTICES = [
 #: At least one of these stands in every notice.
 TYPICAL = r"(?i)licen[sc]e|permission is hereby|permission to use|redistribut"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|notice)([.-][^/]*)?$"
+#: A tag such as "SPDX-License-Identifier: GPL-2.0-only OR MIT".
+TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(\(*[a-z0-9][\w.+-]*\)*(?:[ \t]+(?:and|or|with)[ \t]+\(*[a-z0-9][\w.+-]*\)*)*)", re.I | re.A)
 #: The version of a licence that a passage names.
 VERSION = r"(?i)\b(?:version|v|licen[sc]e|[al]?gpl|mpl|apache|by|sa|nc|nd)[\s,.(-]*v?([0-9](?:\.[0-9])?)(?![0-9.]*[0-9])"
 
 TYPICAL_WORDS = re.compile(TYPICAL)
+#: Above the ranks of ``passages``.
+TAG_RANK = 3
 COPYRIGHT = re.compile(r"\W*(copyright\b.*(\d{4}|\(c\)|©)|\(c\)|©|all rights reserved)", re.I)
 #: Comments of several lines, and marks that make a comment of one line.
 CLOSED_BY = {"/*": "*/", "<!--": "-->", "(*": "*)", '"""': '"""', "'''": "'''"}
@@ -60,6 +68,12 @@ LINE_MARK = re.compile(r"(?://|#|--|;|%|\*|dnl\b|rem\b)", re.I)
 MARKS = re.compile(r"^(?:/\*+|<!--|\(\*|\"{3}|'{3}|//+!?|#+|--+|;+|%+|\*+/?|(?:dnl|rem)\b)\s*|\s*(?:\*+/|-->|\*+\)|\"{3}|'{3}|[*#]+)$", re.I)
 
 
+def tagged(text: str) -> list[str]:
+    """Licences that SPDX tags name, without "only" and "or later", which the other notices leave out as well."""
+    plain = [re.sub(r"(?i)(?:-only|-or-later|\+|[-.]+)(?![\w.+-])", "", m[1]) for m in TAG.finditer(text)]
+    return [p for p in plain if p.upper() not in ("NONE", "NOASSERTION")]
+
+
 def passages(text: str, licence_file: bool) -> list[tuple[int, str]]:
     """(rank, passage) of everything in a text that may be a notice; a higher rank holds more of the text.
 
@@ -154,7 +168,7 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     """(path_col, license, score, origin) for every file.
 
     ``origin`` is ``notice`` for a notice in the file itself (if there are
-    several, the best one of those that hold most of the text), the directory that a licence was inherited from,
+    several, an SPDX tag, else the best one of those that hold most of the text), the directory that a licence was inherited from,
     or null where none covers the file.  Null and empty texts have no notice
     but can inherit.  A null path gets no licence.  Repeated rows come back
     as often.  Other columns are ignored.
@@ -162,7 +176,8 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     files = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
     def read(batches):
         for b in slices(batches):
-            found = [(path, *p) for path, text, whole in zip(*(c.to_pylist() for c in b.columns)) for p in passages(text, whole)]
+            found = [(path, *p) for path, text, whole in zip(*(c.to_pylist() for c in b.columns))
+                     for p in [*((TAG_RANK, t) for t in tagged(text)), *passages(TAG.sub("", text), whole)]]
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], t) for i, t in enumerate((pa.string(), pa.int32(), pa.string()))],
                                              names=["path", "rank", "passage"])
 
@@ -170,7 +185,9 @@ def file_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     found = (files.filter(F.col("path").isNotNull() & F.col("text").rlike(TYPICAL)).select("path", "text", F.col("path").rlike(LICENCE_FILE).alias("whole"))
              .mapInArrow(read, "path string, rank int, passage string").withColumn("key", F.md5("passage")))
     found = write_and_read(found, new_work_dir(files.sparkSession, "licenses") + "/passages")
-    own = (found.select("path", "rank", "key").join(recognised(found, templates), "key").groupBy("path")
+    worded = found.filter(F.col("rank") < TAG_RANK)
+    tags = found.filter(F.col("rank") == TAG_RANK).select("path", "rank", F.col("passage").alias("license"), F.lit(1.0).alias("score"))
+    own = (worded.select("path", "rank", "key").join(recognised(worded, templates), "key").unionByName(tags, True).groupBy("path")
            .agg(F.max(F.struct("rank", "score", "license")).alias("own")))
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
     places = (own.filter(F.col("path").rlike(LICENCE_FILE)).groupBy(folder.alias("above"))

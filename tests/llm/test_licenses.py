@@ -53,3 +53,15 @@ def test_wrapped_headers_and_whole_licence_files(spark):
     want["prose/LICENSE"] = None
     got = {r.path: r.license for r in file_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
     assert {p: (got[p], w) for p, w in want.items() if got[p] != w} == {}
+
+
+def test_tags_and_short_headers(spark):
+    want = {"// SPDX-License-Identifier: MIT": "MIT", "/* SPDX-License-Identifier: GPL-2.0-only */": "GPL-2.0",
+            "# SPDX-License-Identifier: LGPL-2.1-or-later\n# Released under the MIT License": "LGPL-2.1",
+            "// SPDX-License-Identifier: Apache-2.0 OR MIT": "Apache-2.0 OR MIT", "# SPDX-License-Identifier: (GPL-3.0+ AND Zlib)": "(GPL-3.0 AND Zlib)",
+            "# SPDX-License-Identifier: NOASSERTION": None, "<!-- SPDX-License-Identifier: ISC-->": "ISC",
+            "// Copyright (c) Some Body. All rights reserved.\n// Licensed under the MIT license. See LICENSE file in the project root for full license information.": "MIT",
+            "// Copyright 2019 Some Body. All rights reserved.\n// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.": "BSD-3-Clause"}
+    files = spark.createDataFrame([(f"{i}.c", text + "\nint x;") for i, text in enumerate(want)], "path string, text string")
+    got = {r.path: r.license for r in file_licenses(files).collect()}
+    assert [got[f"{i}.c"] for i in range(len(want))] == list(want.values())
