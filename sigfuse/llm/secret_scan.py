@@ -3,7 +3,8 @@
 Three patterns find credentials wherever they stand.  Beyond them, the text
 is read as source code or configuration: ``name = literal`` and
 ``name: literal`` pairs (also with signs such as ``:=``, and with joined
-literals, ``"ab" + "cd"``) are taken apart, a literal reaches the names that it is passed on to through
+literals, ``"ab" + "cd"``), setters such as ``setName(literal)`` and elements
+such as ``<name>literal</name>`` are taken apart, a literal reaches the names that it is passed on to through
 constants, and a literal is reported when a name it reaches says that it is
 secret and the literal looks like a credential.
 
@@ -35,14 +36,18 @@ SIGN = re.compile(r"=|:(?::{0,2}=)?")
 #: What may stand between a name and "=" belongs to the sign: ?=, ||=, += and the like.
 NAME_BEFORE = re.compile(r"""([A-Za-z_](?:[\w.\-]{0,126}[\w\-])?)["']?[\x20\t]*(?:\?\??|\|\|?|&&?|[+.])?$""", re.A)
 #: Triple quotes count around a single word only; longer texts inside them are read like the rest.
-QUOTED = r"""\"{3}\s*(\S+?)\s*\"{3}|'{3}\s*(\S+?)\s*'{3}|"([^"\n]*)"|'([^'\n]*)'"""
-LITERAL = re.compile(rf""">?[\x20\t]*(?:{QUOTED}|([^\s"',;(){{}}\[\]<>]+))""")
+QUOTED = r"""\"{3}\s*(\S+?)\s*\"{3}|'{3}\s*(\S+?)\s*'{3}|"([^"\n]*)"|'([^'\n]*)'|`([^`\n]*)`"""
+LITERAL = re.compile(rf""">?[\x20\t]*(?:{QUOTED}|([^\s"'`,;(){{}}\[\]<>]+))""")
+UNQUOTED = LITERAL.groups
 JOINED = re.compile(rf"""[\x20\t]*\+[\x20\t]*(?:{QUOTED})""")
+SETTER = re.compile(r"\b((?:set|with)_?[A-Za-z]\w{0,126})\(", re.A)
+ELEMENT = re.compile(r"<([A-Za-z_][\w.\-]{0,126})>\s*([^\s<>]+)\s*</\1>", re.A)
 IDENTIFIER = re.compile(r"\$?\{?([A-Za-z_][\w.]*)\}?\Z", re.A)
 
 #: Parts of names that say how secret a value is.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "pwd": 0.9, "passphrase": 1.0, "secret": 1.0, "token": 0.9, "apikey": 1.0,
-             "credential": 0.9, "credentials": 0.9, "private": 0.6, "key": 0.5, "auth": 0.6, "access": 0.4, "signing": 0.4}
+             "credential": 0.9, "credentials": 0.9, "private": 0.6, "key": 0.5, "auth": 0.6, "access": 0.4, "signing": 0.4,
+             "encryption": 0.5, "decryption": 0.5}
 #: Parts of names whose values only look secret.
 HARMLESS = {"public", "hash", "checksum", "digest", "id", "name", "path", "file", "url", "uri", "length", "type", "count"}
 
@@ -76,15 +81,22 @@ def pairs(text: str) -> list[tuple[str, str, int, int]]:
             continue
         group = value.lastindex
         literal, (start, end), past = value[group], value.span(group), value.end()
-        while group < 5 and (more := JOINED.match(text, past)):
+        while group < UNQUOTED and (more := JOINED.match(text, past)):
             literal, end, past = literal + more[more.lastindex], more.end(more.lastindex), more.end()
         found.append((name[1], literal, start, end))
     return found
 
 
+def passed(text: str) -> list[tuple[str, str, int, int]]:
+    """(name, literal, start, end) of what setters are called with and elements hold."""
+    calls = [(m[1], LITERAL.match(text, m.end())) for m in SETTER.finditer(text)]
+    return ([(name, v[v.lastindex], *v.span(v.lastindex)) for name, v in calls if v]
+            + [(m[1], m[2], *m.span(2)) for m in ELEMENT.finditer(text)])
+
+
 def assigned_secrets(text: str, least: float = 0.6) -> list[tuple[str, int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants."""
-    assigned = pairs(text)
+    assigned = pairs(text) + passed(text)
     if not assigned:
         return []
     names = {p[0] for p in assigned}
