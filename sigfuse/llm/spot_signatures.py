@@ -33,6 +33,8 @@ def signatures(text: Column, chain: int = 3, anchors: list[str] = ANCHORS) -> Co
     # What stands between two anchors; neighbouring anchors share a blank, hence the lookahead.
     runs = F.split(plain, f" (?:{'|'.join(anchors)})(?= )")
     words = F.transform(runs, lambda r: F.filter(F.split(r, " "), lambda w: w != ""))
+    # An anchor right before another one begins the same chain, so empty runs can go.
+    words = F.filter(F.slice(words, 2, 1 << 30), lambda r: F.size(r) > 0)
 
     # Binding the runs to a lambda variable has them split once, not once for each anchor.
     holder = F.transform(F.array(words), lambda w: _chains(w, chain))
@@ -41,10 +43,9 @@ def signatures(text: Column, chain: int = 3, anchors: list[str] = ANCHORS) -> Co
 
 
 def _chains(words: Column, chain: int) -> Column:
-    # A chain skips anchors inside it, so it may span several runs; neighbouring anchors leave empty ones.
-    starts = F.when(F.size(words) > 1, F.sequence(F.lit(2), F.size(words))).otherwise(F.array().cast("array<int>"))
-    chains = F.transform(starts, lambda i: F.slice(F.flatten(F.slice(words, i, F.lit(2 * chain))), 1, chain))
-    return F.transform(F.filter(chains, lambda c: F.size(c) > 0), lambda c: F.hash(c))
+    # A chain skips anchors inside it, so it may span as many runs as it has words.
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.hash(F.slice(F.flatten(F.slice(words, i, F.lit(chain))), 1, chain)))
 
 
 def fingerprint(signed: Column) -> Column:

@@ -24,13 +24,12 @@ def test_signatures(spark):
     rng = random.Random(1)
     words = ANCHORS[:20] + [f"Word{i}" for i in range(60)]
     texts = [" ".join(rng.choices(words, k=n)) + "." for n in (1, 2, 9, 60, 60, 4000)]
+    texts[3] = "the " * 9 + "first second " + "of " * 9 + texts[3]
     texts += [None, "", "  ", "12 34", "no common word here", texts[3], texts[3].upper()]
     rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").select("i", "text", signatures(F.col("text")).alias("s"), fingerprint(signatures(F.col("text"))).alias("f"))
     got = {r.i: r for r in rows.collect()}
     for i in range(6):
-        runs = re.sub("(?i)word", "", texts[i])
-        # Chains may end early where more than six anchors follow each other.
-        assert len(got[i].s) >= 0.98 * len(plain_chains(texts[i])) and len(set(got[i].s)) == len(got[i].s), runs[:50]
+        assert len(got[i].s) == max(1, len(plain_chains(texts[i]))) and len(set(got[i].s)) == len(got[i].s)
     assert got[6].s == got[7].s == [] and len(got[8].s) == len(got[9].s) == 1 and got[8].s != got[9].s
     assert got[3].f == got[11].f == got[12].f and len({got[i].f for i in range(6)}) == 6
     a, b = spark.createDataFrame([([1, 2, 3], [2, 3, 4, 5])], "a array<int>, b array<int>").select(
