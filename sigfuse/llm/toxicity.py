@@ -145,8 +145,10 @@ def fit_toxicity(texts: list[str], labels: list[int], prevalence: float | None =
     segments, tags = [], []
     for words, label in zip(numbered, labels):
         if len(words):
-            # A short text repeats; the rest of a long one is left out of training only.
-            parts = np.resize(words, max(SEGMENT, len(words) // SEGMENT * SEGMENT)).reshape(-1, SEGMENT)
+            # A short text repeats; the last segment of a long one reaches back into the one before.
+            filled = np.resize(words, max(SEGMENT, len(words)))
+            starts = np.append(np.arange(0, len(filled) - SEGMENT, SEGMENT), len(filled) - SEGMENT)
+            parts = filled[starts[:, None] + np.arange(SEGMENT)]
             segments.append(parts)
             tags.append(bad_word[parts] & bool(label))
     segments, tags = np.concatenate(segments), np.concatenate(tags)
