@@ -4,10 +4,11 @@ The algorithm of Kiveris et al. (2014), "Connected Components in MapReduce
 and Beyond": each round rewires every node to the smallest id in its
 neighbourhood; after O(log^2 n) rounds every component is a star whose
 centre is its smallest id.  Each round is a few aggregates and equi-joins,
-so no component, however large, is gathered into one task; a hub node's
-edges are split by AQE's skew handling on the join.  Lineage is cut with a
-reliable checkpoint each round, so a lost executor re-reads the last round
-instead of replaying all of them (and plans stay small).
+so no component, however large, is gathered into one task.  A hub's edges
+would all meet under its id; they are dealt over several keys instead, each
+with a copy of the hub's smallest neighbour.  Lineage is cut with a reliable
+checkpoint each round, so a lost executor re-reads the last round instead of
+replaying all of them (and plans stay small).
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import functions as F
 
 from sigfuse.session import cut_lineage
 
+#: A node with more edge ends than this is a hub, as long as there are no more than MAX_HUBS.
+HUB_ENDS, MAX_HUBS = 1_000, 10_000
+
 
 def _orient(edges: DataFrame) -> DataFrame:
     """Undirected edges as (big, small), no self loops, no repeats."""
@@ -24,28 +28,41 @@ def _orient(edges: DataFrame) -> DataFrame:
                  .filter(F.col("big") != F.col("small")).distinct())
 
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _with_least(rows: DataFrame, key: str, other: str, hub_ends: int | None) -> DataFrame:
+    """``rows`` with ``m``, the least ``other`` of their key; no join key holds many more than ``hub_ends`` rows."""
+    least = rows.groupBy(key).agg(F.min(other).alias("m"), F.count("*").alias("n"))
+    if hub_ends is None:
+        return rows.join(least.drop("n"), key)
+    pieces = F.ceil(F.col("n") / hub_ends)
+    hubs = least.filter(F.col("n") > hub_ends).select(key, pieces.alias("pieces"))  # at most MAX_HUBS rows
+    dealt = (rows.join(F.broadcast(hubs), key, "left")
+             .withColumn("piece", F.pmod(F.xxhash64(other), F.coalesce("pieces", F.lit(1)))).drop("pieces"))
+    copies = least.select(key, "m", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1)).alias("piece"))
+    return dealt.join(copies, [key, "piece"]).drop("piece")
+
+
+def _large_star(e: DataFrame, hub_ends: int | None) -> DataFrame:
     both = e.select(F.col("big").alias("u"), F.col("small").alias("v")).unionByName(
         e.select(F.col("small").alias("u"), F.col("big").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return (both.filter(F.col("v") > F.col("u")).join(m, "u")
-                .select(F.col("v").alias("big"), F.col("m").alias("small")).distinct())
+    return (_with_least(both, "u", "v", hub_ends).filter(F.col("v") > F.col("u"))
+            .select(F.col("v").alias("big"), F.least("m", "u").alias("small")).distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
-    m = e.groupBy("big").agg(F.min("small").alias("m"))
-    j = e.join(m, "big")
-    leaves = j.filter(F.col("small") != F.col("m")).select(F.col("small").alias("big"), F.col("m").alias("small"))
-    centre = m.select("big", F.col("m").alias("small"))
-    return leaves.unionByName(centre).distinct()
+def _small_star(e: DataFrame, hub_ends: int | None) -> DataFrame:
+    # The least neighbour itself keeps its edge to the node, all others move to it.
+    return (_with_least(e, "big", "small", hub_ends)
+            .select(F.when(F.col("small") == F.col("m"), F.col("big")).otherwise(F.col("small")).alias("big"),
+                    F.col("m").alias("small")).distinct())
 
 
-def _not_star_count(e: DataFrame) -> int:
-    """Nodes breaking the star-forest shape: several parents, or a parent that has one."""
+def _shape(e: DataFrame) -> tuple[int, int, int]:
+    """Nodes breaking the star-forest shape (several parents, or a parent that has one), most ends at a node, all ends."""
     nodes = (e.select(F.col("big").alias("n"), F.lit(1).alias("as_big"), F.lit(0).alias("as_small"))
              .unionByName(e.select(F.col("small").alias("n"), F.lit(0).alias("as_big"), F.lit(1).alias("as_small")))
              .groupBy("n").agg(F.sum("as_big").alias("nb"), F.sum("as_small").alias("ns")))
-    return nodes.filter((F.col("nb") > 1) | ((F.col("nb") > 0) & (F.col("ns") > 0))).count()
+    ends = F.col("nb") + F.col("ns")
+    return tuple(nodes.agg(F.count_if((F.col("nb") > 1) | ((F.col("nb") > 0) & (F.col("ns") > 0))),
+                           F.coalesce(F.max(ends), F.lit(0)), F.coalesce(F.sum(ends), F.lit(0))).first())
 
 
 def connected_components(edges: DataFrame, oriented: bool = False) -> DataFrame:
@@ -60,8 +77,14 @@ def connected_components(edges: DataFrame, oriented: bool = False) -> DataFrame:
         e = edges.select(F.col("src").alias("big"), F.col("dst").alias("small"))
     else:
         e = cut_lineage(_orient(edges))
-    while _not_star_count(e) > 0:
-        e = cut_lineage(_small_star(_large_star(e)))
+    while True:
+        unfinished, most, ends = _shape(e)
+        if not unfinished:
+            break
+        hub_ends = max(HUB_ENDS, ends // MAX_HUBS)
+        if most <= hub_ends:  # neither step gives a node more neighbours than it has now
+            hub_ends = None
+        e = cut_lineage(_small_star(_large_star(e, hub_ends), hub_ends))
     return (e.select(F.col("big").alias("id"), F.col("small").alias("component"))
              .unionByName(e.select(F.col("small").alias("id"), F.col("small").alias("component")))
              .distinct())
