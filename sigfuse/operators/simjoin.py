@@ -28,15 +28,27 @@ def _dim_of(points: DataFrame, vec_col: str) -> int:
     return int(first[0]["n"]) if first else 0
 
 
-def window_pairs(points: DataFrame, window: int = 3600, block_rows: int = BLOCK_ROWS, new_col: str | None = None) -> DataFrame:
+def window_pairs(points: DataFrame, window: int = 3600, block_rows: int = BLOCK_ROWS, new_col: str | None = None,
+                 cells_col: str | None = None) -> DataFrame:
     """All pairs id_a < id_b whose times ``t`` differ by at most ``window`` seconds.
 
     Every column of ``points`` comes twice, as ``<name>_a`` and ``<name>_b``.
     With ``new_col``, a boolean column, only pairs with a true one are formed.
+    With ``cells_col``, an array of cells with the home cell first, only pairs
+    of which one visits the other's home cell; there id_a may be the larger id.
     ``points`` is read several times: pass a written table where it is costly.
     """
     home = F.floor(F.col("t") / F.lit(window)).cast("long")
-    visits = F.explode(F.array(home - 1, home, home + 1))
+    around = F.array(home - 1, home, home + 1)
+    near = (F.col("id_a") < F.col("id_b")) & (F.abs(F.col("t_a") - F.col("t_b")) <= window)
+    if cells_col:
+        own, theirs = F.col(f"{cells_col}_a"), F.col(f"{cells_col}_b")
+        # A pair that meets in both home cells counts where the smaller id is at home.
+        near = ((F.col("id_a") < F.col("id_b")) | ((F.col("id_a") > F.col("id_b")) & ~F.array_contains(own, theirs[0]))) & (
+            F.abs(F.col("t_a") - F.col("t_b")) <= window)
+        around = F.flatten(F.transform(cells_col, lambda c: F.transform(around, lambda at: F.struct(c.alias("cell"), at.alias("at")))))
+        home = F.struct(F.col(cells_col)[0].alias("cell"), home.alias("at"))
+    visits = F.explode(around)
     crowded = (points.select(home.alias("home"), visits.alias("bucket")).groupBy("bucket")
                .agg(F.count("*").alias("guests"), F.count_if(F.col("home") == F.col("bucket")).alias("hosts"))
                .filter((F.col("guests") > block_rows) & (F.col("hosts") > 0))
@@ -44,13 +56,12 @@ def window_pairs(points: DataFrame, window: int = 3600, block_rows: int = BLOCK_
                        F.ceil(F.col("guests") / block_rows).alias("guest_blocks")))
 
     def dealt(bucket, own: str, other: str, suffix: str) -> DataFrame:
-        # Crowded buckets are few: at most one for each window of the time span.
+        # Crowded buckets are few: at most one for each window of the time span (and cell).
         rows = points.withColumn("bucket", bucket).join(F.broadcast(crowded), "bucket", "left")
         block = F.pmod(F.xxhash64("id"), F.coalesce(own, F.lit(1)))
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(other, F.lit(1)) - 1))
         return rows.select("bucket", block.alias(own), every.alias(other), *[F.col(c).alias(f"{c}_{suffix}") for c in points.columns])
 
-    near = (F.col("id_a") < F.col("id_b")) & (F.abs(F.col("t_a") - F.col("t_b")) <= window)
     if new_col:
         near = near & (F.col(f"{new_col}_a") | F.col(f"{new_col}_b"))
     hosts, guests = dealt(home, "host_blocks", "guest_blocks", "a"), dealt(visits, "guest_blocks", "host_blocks", "b")
@@ -58,16 +69,19 @@ def window_pairs(points: DataFrame, window: int = 3600, block_rows: int = BLOCK_
 
 
 def similarity_edges(points: DataFrame, threshold: float = 0.8, window: int = 3600, dim: int | None = None,
-                     vec_col: str = "unit", block_rows: int = BLOCK_ROWS, new_col: str | None = None) -> DataFrame:
+                     vec_col: str = "unit", block_rows: int = BLOCK_ROWS, new_col: str | None = None,
+                     cells_col: str | None = None) -> DataFrame:
     """Linked pairs (id_a < id_b, cosine, gap_seconds) among ``points``.
 
     ``points`` has ``id`` (unique), ``t`` (whole epoch seconds) and a unit
     vector column.  Both bounds are inclusive.  With ``new_col``, only links
-    with at least one end where that column is true.
+    with at least one end where that column is true; with ``cells_col``, only
+    links of which one end visits the other's home cell (see ``partitions``).
     """
     dim = dim or _dim_of(points, vec_col)
-    flat = points.select("id", "t", *([new_col] if new_col else []), *flat_columns(vec_col, dim, "u"))
+    flat = points.select("id", "t", *[c for c in (new_col, cells_col) if c], *flat_columns(vec_col, dim, "u"))
     dot = sum((F.col(f"u{i}_a") * F.col(f"u{i}_b") for i in range(dim)), F.lit(0.0))
-    return (window_pairs(flat, window, block_rows, new_col)
-            .select("id_a", "id_b", dot.alias("cosine"), F.abs(F.col("t_a") - F.col("t_b")).alias("gap_seconds"))
+    ends = ("id_a", "id_b") if not cells_col else (F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
+    return (window_pairs(flat, window, block_rows, new_col, cells_col)
+            .select(*ends, dot.alias("cosine"), F.abs(F.col("t_a") - F.col("t_b")).alias("gap_seconds"))
             .filter(F.col("cosine") >= threshold))
