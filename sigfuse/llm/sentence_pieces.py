@@ -114,10 +114,12 @@ def common_words(docs: DataFrame, pieces: Pieces, text_col: str = "text", words:
     spark: SparkSession = docs.sparkSession
     table = spark.createDataFrame([(p, s, pieces.ids[p]) for p, s in pieces.scores.items()] or [], "piece string, score double, id int")
     counted = (docs.select(F.explode(F.split(text_col, " ")).alias("word")).filter(F.length("word").between(1, TABLE_CHARS - 1))
-               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).select(F.concat(F.lit(" "), "word").alias("word")))
+               .groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).select(F.concat(F.lit(" "), "word").alias("word"))
+               .repartition(1 + words // 5_000, "word"))  # few bytes but much work, so not left to one task
     edges = (counted.withColumn("start", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
              .withColumn("end", F.explode(F.expr(f"sequence(start + 1, least(length(word), start + {max(1, pieces.longest)}))")))
-             .withColumn("piece", F.expr("substring(word, start + 1, end - start)")).join(table, "piece"))
+             .withColumn("piece", F.expr("substring(word, start + 1, end - start)"))
+             .join(F.broadcast(table), "piece"))  # the vocabulary, whose size the model file fixes
     lattices = edges.groupBy("word").agg(F.array_sort(F.collect_list(F.struct("end", "start", "score", "id"))).alias("edges"))
     # best[i]: score and ids of the best path to position i, null where none leads.
     return lattices.select("word", F.expr("""
