@@ -15,7 +15,7 @@ from sigfuse.plans.priority import scored
 from sigfuse.session import new_work_dir
 from sigfuse.sources.signals import classify_rows
 from sigfuse.sources import vectors as V
-from sigfuse.streaming.common import read_batches, run_until_done, signal_stream, write_batch
+from sigfuse.streaming.common import BATCH_BYTES, read_batches, run_until_done, signal_stream, write_batch
 from sigfuse.streaming.slots import SlotTable, first_arrivals
 
 INGEST_SCHEMA = "id long, event_time timestamp, priority string, label string, confidence double"
@@ -46,7 +46,7 @@ def stream_ingest_signals(spark: SparkSession, base_dir: str, source_dir: str |
                     f"{work_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    run_until_done(signal_stream(spark, source_dir or base_dir, glob), process, f"{work_dir}/_checkpoint")
+    run_until_done(signal_stream(spark, source_dir or base_dir, glob, BATCH_BYTES), process, f"{work_dir}/_checkpoint")
     return read_batches(spark, f"{work_dir}/signals", INGEST_SCHEMA).drop("batch_id")
 
 

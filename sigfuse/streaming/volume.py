@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sigfuse.plans._sql import SIGNALS_CTE
 from sigfuse.session import new_work_dir
 from sigfuse.sources import signals as S
-from sigfuse.streaming.common import read_batches, run_until_done, signal_stream, write_batch
+from sigfuse.streaming.common import BATCH_BYTES, read_batches, run_until_done, signal_stream, write_batch
 from sigfuse.streaming.slots import SlotTable, first_arrivals
 
 
@@ -30,7 +30,7 @@ def _summed(spark: SparkSession, source_dir: str, glob: str, work_dir: str, keys
         write_batch(rows.groupBy(*keys).agg(*[v.alias(name) for name, v in values.items()]), f"{work_dir}/parts", batch_id)
         fresh.unpersist()
 
-    run_until_done(signal_stream(spark, source_dir, glob), process, f"{work_dir}/_checkpoint")
+    run_until_done(signal_stream(spark, source_dir, glob, BATCH_BYTES), process, f"{work_dir}/_checkpoint")
     return read_batches(spark, f"{work_dir}/parts", schema)
 
 

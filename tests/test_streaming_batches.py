@@ -113,3 +113,12 @@ def test_files_decades_apart_give_the_batch_result(spark, tmp_path, name, run, s
     shutil.copy(one_file(rows, "all"), whole / "signals.parquet")
     (whole / "signal_vectors.parquet").symlink_to(f"{base}/signal_vectors.parquet")
     assert_same(run(spark, str(whole), source, str(tmp_path / "work")), duck(str(whole)), sql, cols)
+
+
+@pytest.mark.parametrize("run,table", [(SV.signal_volume_sliding, "parts"), (SV.stream_sessions, "parts"), (SI.stream_ingest_signals, "signals")],
+                         ids=["sliding", "sessions", "ingest"])
+def test_small_files_share_a_micro_batch(spark, tmp_path, run, table):
+    base, source, work = data_dir("odd"), str(tmp_path / "source"), str(tmp_path / "work")
+    _feed(_stage_parts(spark, base, str(tmp_path / "stage")), source)
+    run(spark, base, source, "*.parquet", work)
+    assert [os.path.basename(b) for b in glob.glob(f"{work}/{table}/batch_id=*")] == ["batch_id=0"]
