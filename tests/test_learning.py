@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signal_tables import data_dir
+from sigfuse.operators.classify import fit_logistic
 from sigfuse.plans import correlation, feedback, link_acceptance, new_texts
 
 
@@ -75,3 +76,18 @@ def test_links_without_differing_decisions(spark, tmp_path, actions, expected):
     decisions.write.parquet(f"{tmp_path}/feedback.parquet")
     rated = link_acceptance.retrain_from_feedback(spark, str(tmp_path)).select("accept_probability").distinct().collect()
     assert [r[0] for r in rated] == [expected]
+
+
+def test_training_steps_have_no_more_tasks_on_more_partitions(spark):
+    rows = spark.range(400).select("id", F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("label"),
+                                   F.array(F.rand(1) + F.col("id") % 2, F.rand(2)).alias("embedding")).repartition(60)
+    context = spark.sparkContext
+    context.setJobGroup("training-steps", "training")
+    try:
+        fit_logistic(rows, ["a", "b"], max_iter=5)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    told = context.statusTracker()
+    stages = [told.getStageInfo(s) for job in told.getJobIdsForGroup("training-steps") for s in told.getJobInfo(job).stageIds]
+    steps = [s.numTasks for s in stages if s and "treeAggregate at RDDLossFunction" in s.name]
+    assert steps and max(steps) <= 2 * context.defaultParallelism
