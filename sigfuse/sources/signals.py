@@ -23,7 +23,8 @@ def read_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_signals(raw: DataFrame) -> DataFrame:
     """One row per id (rows equal in id are copies)."""
-    return raw.dropDuplicates(["id"])
+    # Named anew: Spark cannot subtract (exceptAll) tables whose columns come straight from dropDuplicates.
+    return raw.dropDuplicates(["id"]).select(*[F.col(c).alias(c) for c in raw.columns])
 
 
 def with_event_time(df: DataFrame) -> DataFrame:
