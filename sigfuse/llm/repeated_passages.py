@@ -11,8 +11,9 @@ Equal strings must meet in one suffix array, wherever their documents lie:
    earlier one are repeated in full, so however many copies there are, one
    of each goes on; and only where its anchor also stands in another context.
 3. *Suffix arrays.*  Those excerpts are dealt by anchor over shards of bounded
-   size.  Each shard sorts its suffixes by induction, and long common prefixes
-   of neighbours show which windows started earlier.
+   size.  Each shard leaves out excerpts whose surroundings of the anchor stand
+   nowhere else, sorts the suffixes of the others by induction, and long common
+   prefixes of neighbours show which windows started earlier.
 4. *Cut.*  Each document loses the union of its repeated windows.
 """
 
@@ -40,6 +41,8 @@ ship_by_value(__name__)
 GRAM = 32
 #: Windows looked at together, and bytes of excerpts in one suffix array.
 SEGMENT, SHARD_BYTES = 1 << 20, 1 << 20
+#: Kinds of windows, by the place of their anchor, that are looked up before suffixes are sorted.
+KINDS = 4
 #: A document is named by its id and, as ids may repeat, the checksum of its text; ``start`` is the place of a window in it.
 WINDOW = ["doc", "sum", "start"]
 
@@ -122,11 +125,43 @@ def _repeats(found: DataFrame, length: int) -> DataFrame:
     return rows.select("anchor", *WINDOW, "windows", "again", F.coalesce(F.sum(size).over(anchor), F.lit(0)).alias("anchor_bytes"))
 
 
+def may_share(parts: list[bytes], length: int) -> np.ndarray:
+    """For each excerpt whether one of its windows may stand in another one as well; no is certain.
+
+    Equal windows have their anchor at the same place, so all windows with
+    theirs in a certain range have a long string around it in common.
+    """
+    sizes = np.array([len(p) for p in parts], np.int64)
+    data = np.frombuffer(b"".join(parts), np.uint8)
+    ends, spare = np.cumsum(sizes), length - GRAM
+    if not len(parts):
+        return np.zeros(0, bool)
+    h = _gram_hashes(data) >> np.uint64(24)
+
+    def anchors(windows: np.ndarray) -> np.ndarray:
+        return windows + h[windows[:, None] + np.arange(spare + 1)].argmin(1)
+
+    at = anchors(ends - sizes)
+    # Folded excerpts have their anchor at several places: they stay, and so do all with that anchor.
+    maybe = np.isin(h[at], h[at[at != anchors(ends - length)]])
+    power = np.cumprod(np.append(np.uint64(1), np.full(len(data), 0x9E3779B97F4A7C15, np.uint64)))
+    sums = np.append(np.uint64(0), np.cumsum((data + np.uint64(1)) * power[:-1]))
+    cuts = np.linspace(0, spare + 1, KINDS + 1).astype(np.int64)
+    for least, most in zip(cuts[:-1], cuts[1:] - 1):  # bytes of a window before its anchor
+        low, high = at - least, at + GRAM + spare - most
+        inside = np.flatnonzero((low >= ends - sizes) & (high <= ends))
+        low, high = low[inside], high[inside]
+        _, which, count = np.unique((sums[high] - sums[low]) * power[len(data) - low], return_inverse=True, return_counts=True)
+        maybe[inside[count[which] > 1]] = True
+    return maybe
+
+
 def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_bytes: int, work: str) -> DataFrame:
     """(doc, sum, start, stop) of the repeats among the excerpts whose anchor stands in several contexts.
 
     Where an anchor has too many contexts for one shard, each of its windows
-    is compared by its own 128-bit hash instead.
+    is compared by its own 128-bit hash instead.  Windows that come again in
+    their own excerpt, as in lines repeated one after another, are settled there.
     """
     chosen = repeats.filter("NOT again").withColumn("crowded", F.col("anchor_bytes") > shard_bytes)
     total = chosen.filter("NOT crowded").agg(F.coalesce(F.sum(F.col("windows") + length - 1), F.lit(0))).first()[0]
@@ -141,17 +176,23 @@ def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_byte
                 for w in wanted:
                     start, end = w["start"], w["start"] + w["windows"]
                     if w["crowded"]:
-                        rows += [(None, doc, total, i, xxhash.xxh3_128_digest(text[i:i + length])) for i in range(start, end)]
+                        first, again = {}, []
+                        for i in range(start, end):
+                            if first.setdefault(xxhash.xxh3_128_digest(text[i:i + length]), i) != i:
+                                again.append((i, i + length))
+                        rows += [(None, doc, total, i, None, digest) for digest, i in first.items()]
+                        rows += [(None, doc, total, i, stop, None) for i, stop in joined_spans(again)]
                     else:
-                        rows.append((w["anchor"] % shards, doc, total, start, text[start:end + length - 1]))
-            columns = list(zip(*rows)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:4]), pa.array(columns[4], pa.binary())],
-                                             names=["shard", *WINDOW, "bytes"])
+                        rows.append((w["anchor"] % shards, doc, total, start, None, text[start:end + length - 1]))
+            columns = list(zip(*rows)) or [()] * 6
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:5]), pa.array(columns[5], pa.binary())],
+                                             names=["shard", *WINDOW, "stop", "bytes"])
 
     def sort(frame: pd.DataFrame) -> pd.DataFrame:
         # Repeated rows of one document are one occurrence.
         frame = frame.drop_duplicates(WINDOW).sort_values(WINDOW)
-        sizes = frame["bytes"].map(len).to_numpy()
+        frame = frame[may_share(frame["bytes"].tolist(), length)]
+        sizes = np.array([len(b) for b in frame["bytes"]], np.int64)
         offsets = np.cumsum(sizes) - sizes
         again = repeated_places(frame["bytes"].tolist(), length)
         part = np.searchsorted(offsets, again, side="right") - 1
@@ -164,9 +205,10 @@ def _sorted_repeats(docs: DataFrame, repeats: DataFrame, length: int, shard_byte
                              "stop": again[lasts] + shift + length})
 
     texts = docs.withColumn("sum", F.crc32(F.col("text").cast("binary"))).join(wanted, ["doc", "sum"]).select("doc", "sum", "text", "wanted")
-    pieces = write_and_read(texts.mapInArrow(cut, "shard long, doc long, sum long, start long, bytes binary"), f"{work}/excerpts")
-    found = pieces.filter("shard IS NOT NULL").groupBy("shard").applyInPandas(sort, "doc long, sum long, start long, stop long")
-    hashed, place = pieces.filter("shard IS NULL"), F.struct(*WINDOW)
+    pieces = write_and_read(texts.mapInArrow(cut, "shard long, doc long, sum long, start long, stop long, bytes binary"), f"{work}/excerpts")
+    found = pieces.filter("shard IS NOT NULL").drop("stop").groupBy("shard").applyInPandas(sort, "doc long, sum long, start long, stop long")
+    found = found.unionByName(pieces.filter("stop IS NOT NULL").select(*WINDOW, "stop"))
+    hashed, place = pieces.filter("shard IS NULL AND bytes IS NOT NULL").drop("stop"), F.struct(*WINDOW)
     earliest = hashed.groupBy("bytes").agg(F.min(place).alias("first"), F.max(place).alias("last")).filter("first != last")
     return found.unionByName(hashed.join(earliest, "bytes").filter(place != F.col("first")).select(*WINDOW, (F.col("start") + length).alias("stop")))
 

@@ -6,7 +6,7 @@ import random
 import numpy as np
 import pytest
 
-from sigfuse.llm.repeated_passages import remove_repeated_passages
+from sigfuse.llm.repeated_passages import excerpts, may_share, remove_repeated_passages
 from sigfuse.llm.suffix_arrays import common_prefixes, repeated_places, suffix_array
 
 
@@ -82,3 +82,32 @@ def test_one_id_with_two_texts_and_empty_tables(spark):
     got = remove_repeated_passages(docs).collect()
     assert sorted(r.n_removed > 0 for r in got) == [False, False, True]
     assert remove_repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_excerpts_that_share_no_window_are_not_sorted():
+    rng = random.Random(3)
+    letters = lambda n: bytes(rng.choices(range(97, 123), k=n))
+    anchor, wide = letters(40), letters(130)
+    alone = [letters(90) + anchor + letters(90) for _ in range(20)]
+    shared = [letters(90) + wide + letters(90) for _ in range(20)]
+    found = excerpts_of(alone + shared)
+    may = may_share([e for _, e in found], 100)
+    windows = [{e[i:i + 100] for i in range(len(e) - 99)} for _, e in found]
+    shares = np.array([any(w & v for j, v in enumerate(windows) if i != j) for i, w in enumerate(windows)])
+    assert may[shares].all() and shares.any()
+    assert not may[[text < len(alone) for text, _ in found]].any()
+
+
+def excerpts_of(texts):
+    bounds = np.cumsum([0, *map(len, texts)])
+    return [(text, texts[text][start:start + windows + 99])
+            for columns in excerpts(np.frombuffer(b"".join(texts), np.uint8), bounds, 100) for text, start, windows in zip(*columns[:3])]
+
+
+def test_repeated_lines_of_a_crowded_anchor_make_few_rows(spark, tmp_path):
+    """200 texts of one line each 40 times over, with other beginnings: about 2,000 windows in each, but few different ones."""
+    import sigfuse.llm.repeated_passages as passages
+    docs = spark.createDataFrame([(i, f"{i} " * 9 + "the same line comes again and again, with many more\n" * 40) for i in range(200)], "doc long, text string")
+    repeats = passages._repeats(passages._find_excerpts(docs, 100), 100)
+    passages._sorted_repeats(docs, repeats, 100, 3000, str(tmp_path)).count()
+    assert spark.read.parquet(f"{tmp_path}/excerpts").count() < 200 * 400
