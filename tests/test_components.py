@@ -48,6 +48,31 @@ def test_component_is_the_smallest_reachable_id(spark, monkeypatch, kind, hub_en
     assert {r.id: r.component for r in found} == expected
 
 
+@pytest.mark.parametrize("piece", [1, 7, 1_000_000])
+@pytest.mark.parametrize("kind", ["chain", "random"])
+def test_pieces_of_any_size_give_the_same_components(spark, monkeypatch, kind, piece):
+    monkeypatch.setattr(C, "PIECE_EDGES", piece)
+    edges = _graph(kind)
+    records = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(records)
+    spark.conf.set(records, "5")
+    try:
+        found = C.connected_components(spark.createDataFrame(edges, "src long, dst long")).collect()
+    finally:
+        spark.conf.set(records, before)
+    assert {r.id: r.component for r in found} == _smallest_reachable([e for e in edges if e[0] != e[1]])
+
+
+def test_edges_that_lie_together_need_no_rounds(spark, monkeypatch):
+    """Thousands of chains, each within one piece: nothing is left for the rounds over all edges."""
+    left = []
+    rounds = C._joined
+    monkeypatch.setattr(C, "_joined", lambda edges: left.append(edges.count()) or rounds(edges))
+    chains = spark.range(0, 2_000, 1, 4).selectExpr("explode(sequence(id * 10, id * 10 + 8)) AS src").selectExpr("src", "src + 1 AS dst")
+    assert C.connected_components(chains).filter("component != id - id % 10").count() == 0
+    assert left == [0]
+
+
 def test_a_hub_is_dealt_over_several_keys(spark):
     rows = spark.range(1, 10_001).selectExpr("0L AS u", "id AS v").unionByName(spark.createDataFrame([(7, 9), (7, 8)], "u long, v long"))
     joined = C._with_least(rows, "u", "v", 1_000)
