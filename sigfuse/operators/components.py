@@ -1,13 +1,13 @@
-"""Connected components of an edge list: contracted piece by piece, then joined by alternating large-star / small-star.
+"""Connected components of an edge list: contracted piece by piece, then joined.
 
 Tasks first contract their own edges, a bounded piece at a time, so that
 every node has one label for each piece it occurs in: the smallest id it
 reaches there.  Labels that share a node belong together.  Where edges of a
 component lie close together, as links found bucket by bucket do, few labels
-are left to join.
+are left to join.  If these fit in one piece, a last contraction joins them.
 
-These go through the algorithm of Kiveris et al. (2014), "Connected
-Components in MapReduce and Beyond": each round rewires every node to the
+More of them go through the algorithm of Kiveris et al. (2014), "Connected
+Components in MapReduce and Beyond", alternating large-star and small-star: each round rewires every node to the
 smallest id in its neighbourhood; after O(log^2 n) rounds every component is a star whose
 centre is its smallest id.  Each round is a few aggregates and equi-joins,
 so no component, however large, is gathered into one task.  A hub's edges
@@ -131,16 +131,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _joined(edges: DataFrame) -> DataFrame:
-    """(id, component) of the nodes of ``edges``, by rounds of large-star and small-star."""
+    """(id, component) of the nodes of ``edges``, by rounds of large-star and small-star while they fill more than one piece."""
     e = cut_lineage(_orient(edges))
-    while True:
+    while e.count() > PIECE_EDGES:
         unfinished, most, ends = _shape(e)
         if not unfinished:
-            break
+            return (e.select(F.col("big").alias("id"), F.col("small").alias("component"))
+                    .unionByName(e.select(F.col("small").alias("id"), F.col("small").alias("component")))
+                    .distinct())
         hub_ends = max(HUB_ENDS, ends // MAX_HUBS)
         if most <= hub_ends:  # neither step gives a node more neighbours than it has now
             hub_ends = None
         e = cut_lineage(_small_star(_large_star(e, hub_ends), hub_ends))
-    return (e.select(F.col("big").alias("id"), F.col("small").alias("component"))
-             .unionByName(e.select(F.col("small").alias("id"), F.col("small").alias("component")))
-             .distinct())
+    return _labels(e.select(F.col("big").alias("src"), F.col("small").alias("dst")).coalesce(1)).withColumnRenamed("label", "component")

@@ -37,8 +37,10 @@ def _graph(kind):
     return [(rng.randrange(400), rng.randrange(400)) for _ in range(300)]
 
 
+@pytest.mark.parametrize("piece", [1, 1_000_000])
 @pytest.mark.parametrize("kind, hub_ends", [("hub", None), ("chain", None), ("random", None), ("random", 2), ("chain", 1)])
-def test_component_is_the_smallest_reachable_id(spark, monkeypatch, kind, hub_ends):
+def test_component_is_the_smallest_reachable_id(spark, monkeypatch, kind, hub_ends, piece):
+    monkeypatch.setattr(C, "PIECE_EDGES", piece)
     if hub_ends:
         monkeypatch.setattr(C, "HUB_ENDS", hub_ends)
     edges = _graph(kind)
@@ -73,6 +75,14 @@ def test_edges_that_lie_together_need_no_rounds(spark, monkeypatch):
     assert left == [0]
 
 
+def test_labels_that_fit_in_one_piece_need_no_rounds(spark, monkeypatch):
+    """A long chain whose edges are scattered over the tasks."""
+    monkeypatch.setattr(C, "_large_star", lambda *_: pytest.fail("a round was started"))
+    chain = spark.range(3_000).selectExpr("id AS src", "id + 1 AS dst").repartition(8)
+    found = C.connected_components(chain)
+    assert found.count() == 3_001 and found.filter("component != 0").count() == 0
+
+
 def test_a_hub_is_dealt_over_several_keys(spark):
     rows = spark.range(1, 10_001).selectExpr("0L AS u", "id AS v").unionByName(spark.createDataFrame([(7, 9), (7, 8)], "u long, v long"))
     joined = C._with_least(rows, "u", "v", 1_000)
